@@ -27,7 +27,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, pd.Timestamp):
@@ -49,11 +49,28 @@ def _canon(v):
     return v
 
 
+def _sort_key(r: tuple) -> tuple:
+    out = []
+    for x in r:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
+
+
 def canonical_rows(pdf: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         rows.append(tuple(_canon(x) for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -75,4 +92,4 @@ def assert_same(df, con, sql: str) -> None:
     assert s_cols == o_cols, (s_cols, o_cols)
     assert len(s_rows) == len(o_rows), (len(s_rows), len(o_rows))
     for a, b in zip(s_rows, o_rows):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
