@@ -30,10 +30,6 @@ def _listener() -> Column:
     return F.when(has_user(), F.col("userId"))
 
 
-def _sum_or_null(c: Column) -> Column:
-    return F.sum(c)
-
-
 # --------------------------------------------------------------------------------------------
 
 
@@ -402,3 +398,93 @@ SELECT CASE WHEN strpos(location, ',') > 0
        count(DISTINCT CASE WHEN level = 'paid' THEN {_LISTENER} END) AS paid_listeners
 FROM {_EV} WHERE page = 'NextSong' GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------------------------
+# Approximate reports: one pass, mergeable sketches, no exact distinct state per group.
+# --------------------------------------------------------------------------------------------
+
+
+def build_approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day: HyperLogLog++ estimate of distinct listeners and the exact play count.
+
+    Repeated lines count as plays (no dedup pass), and the listener sketch is merged
+    map-side, so the job is one scan and one small shuffle of per-day sketches.
+    """
+    plays = log.where(is_play())
+    return plays.groupBy(F.to_date(epoch_millis("ts")).alias("play_date")).agg(
+        F.approx_count_distinct(_listener(), rsd=rsd).cast("double").alias("listeners_est"),
+        F.count(F.lit(1)).alias("plays"),
+    )
+
+
+def approx_daily_listeners(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct listeners per day, estimated within a few percent, with exact play counts."""
+    return build_approx_daily_listeners(read_feed(spark, base_dir, "activity_log"), rsd)
+
+
+def build_approx_popular_songs(log: DataFrame, share: float = 0.001) -> DataFrame:
+    """Songs holding at least ``share`` of all plays, in one scan of the log.
+
+    Per-song counts are combined map-side, so each partition ships at most one row per song
+    it saw; the total N is the sum of those counts (the same shuffle output, reused), and the
+    threshold is applied to the exact counts -- which meets any error bound on ``plays_est``.
+    """
+    counts = log.where(is_play()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
+    total = counts.agg(F.sum("plays_est").alias("_n"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("plays_est") >= F.col("_n") * F.lit(share))
+        .select("song", "artist", "plays_est")
+    )
+
+
+def approx_popular_songs(spark: SparkSession, base_dir: str, share: float = 0.001) -> DataFrame:
+    """Songs with at least 0.1% of all plays, with their play counts."""
+    return build_approx_popular_songs(read_feed(spark, base_dir, "activity_log"), share)
+
+
+QUANTILES = [0.5, 0.9, 0.99]
+
+
+def build_approx_session_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per level: approximate quantiles of events per session, and the exact session count.
+
+    A session's level is the level of its first event by (ts, itemInSession), greater level
+    on a tie (a ``max`` over negated order keys). Quantiles come from mergeable summaries
+    with rank error at most 1/accuracy of the sessions.
+    """
+    e = log.where(F.col("sessionId").isNotNull())
+    first = F.max(
+        F.struct((-F.col("ts")).alias("t"), (-F.col("itemInSession")).alias("i"), F.col("level"))
+    )
+    sessions = e.groupBy("sessionId").agg(
+        F.count(F.lit(1)).alias("size"), first.getField("level").alias("level")
+    )
+    per_level = sessions.groupBy("level").agg(
+        F.percentile_approx("size", QUANTILES, accuracy).alias("v"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
+    return per_level.select(
+        "level",
+        F.posexplode("v").alias("i", "value"),
+        "sessions",
+    ).select(
+        "level",
+        F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("q"),
+        F.col("value").cast("bigint").alias("value"),
+        "sessions",
+    )
+
+
+def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of events per session, by level."""
+    return build_approx_session_length_quantiles(read_feed(spark, base_dir, "activity_log"))
+
+
+APPROX_POPULAR_SONGS_SQL = """
+WITH c AS (SELECT song, artist, count(*) AS plays_est FROM activity_log
+           WHERE page = 'NextSong' GROUP BY 1, 2)
+SELECT song, artist, plays_est FROM c
+WHERE plays_est >= (SELECT sum(plays_est) FROM c) * 0.001
+"""
