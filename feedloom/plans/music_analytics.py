@@ -102,20 +102,23 @@ def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_session_summary(_events(spark, base_dir))
 
 
-def build_sessions_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions re-derived from inactivity gaps.
-
-    Events are first reduced to one row per (user, ts) with event and play counts, so the
-    ordered steps work on distinct instants only. A new session starts at an instant more
-    than ``gap`` after the user's previous instant; each instant then takes the last session
-    start at or before it. Both ordered steps are split into daily buckets per user.
-    """
-    gap_ms = gap_minutes * 60_000
-    per_instant = (
+def instants(events: DataFrame) -> DataFrame:
+    """Identified events reduced to one row per (user_id, ts) with event and play counts."""
+    return (
         events.where(has_user())
         .groupBy(F.col("userId").cast("bigint").alias("user_id"), "ts")
         .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(is_play()).alias("n_plays"))
     )
+
+
+def sessionize_instants(per_instant: DataFrame, gap_ms: int) -> DataFrame:
+    """Cut each user's instants into sessions at gaps longer than ``gap_ms``.
+
+    A new session starts at an instant more than ``gap_ms`` after the user's previous
+    instant; each instant then takes the last session start at or before it. Both ordered
+    steps are split into daily buckets per user, so a heavy user is spread over many tasks.
+    Returns user_id, session_start, first_ts, last_ts, events, plays.
+    """
     day = F.floor(F.col("ts") / F.lit(DAY_MS))
     with_prev = previous_in_order(per_instant, ["user_id"], ["ts"], ["ts"], day)
     starts = with_prev.withColumn(
@@ -126,12 +129,21 @@ def build_sessions_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> Da
         ),
     )
     assigned = last_value_in_order(starts, ["user_id"], ["ts"], "start_ts", day, "session_start")
-    sessions = assigned.groupBy("user_id", "session_start").agg(
+    return assigned.groupBy("user_id", "session_start").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.sum("n_events").alias("events"),
-        F.sum("n_plays").alias("plays"),
+        F.sum("n_events").cast("bigint").alias("events"),
+        F.sum("n_plays").cast("bigint").alias("plays"),
     )
+
+
+def build_sessions_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions re-derived from inactivity gaps, numbered per user in time order.
+
+    Events are first reduced to one row per (user, ts), so the ordered steps work on
+    distinct instants only.
+    """
+    sessions = sessionize_instants(instants(events), gap_minutes * 60_000)
     # One row per session: the per-user window holds at most (time span / gap) + 1 rows.
     w = Window.partitionBy("user_id").orderBy("session_start")
     return sessions.select(
@@ -139,8 +151,8 @@ def build_sessions_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> Da
         F.row_number().over(w).cast("int").alias("session_seq"),
         epoch_millis("first_ts").alias("started_at"),
         epoch_millis("last_ts").alias("ended_at"),
-        F.col("events").cast("bigint").alias("events"),
-        F.col("plays").cast("bigint").alias("plays"),
+        "events",
+        "plays",
     )
 
 
