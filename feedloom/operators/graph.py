@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.session import checkpoint_root
-
-
-def _checkpoint_dir(spark: SparkSession) -> str:
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        # Unset on this session: fall back to a folder under the warehouse, which on a
-        # cluster lives on shared storage like the tables themselves.
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+from feedloom.session import ensure_checkpoint_dir
 
 
 def connected_components(
@@ -29,8 +20,7 @@ def connected_components(
     component minimum. Each round's labels are checkpointed to shared storage, which keeps
     the plan short and lets a lost executor recompute from the last round, not from scratch.
     """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(_checkpoint_dir(spark))
+    ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()

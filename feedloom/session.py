@@ -30,8 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``spark.checkpoint.dir`` the context's checkpoint folder and return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    """Make sure the context has a checkpoint folder on shared storage and return it.
+
+    ``spark.checkpoint.dir`` is used when set. Otherwise the folder goes below the session's
+    warehouse directory, which on a cluster lives on the same shared storage as the tables.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
     return root
