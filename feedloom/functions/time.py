@@ -64,3 +64,21 @@ def calendar_parts(c: str | Column, hour_name: str = "hour") -> list[Column]:
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp in the session zone (UTC)."""
     return F.to_date(_col(c))
+
+
+# Timestamp layouts tried, in order, when a feed does not state its format.
+DEFAULT_TIMESTAMP_FORMATS = [
+    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+    "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "yyyy-MM-dd HH:mm:ss.SSS",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy-MM-dd",
+]
+
+
+def parse_timestamp(c: str | Column, formats: list[str] | None = None) -> Column:
+    """Text to timestamp, trying each format in turn; null when none fits (never fails)."""
+    c = _col(c)
+    fmts = formats or DEFAULT_TIMESTAMP_FORMATS
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in fmts])

@@ -121,3 +121,29 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
         parse_whole(field(0), "bigint").alias("time"),
         *[parse_double(field(i)).alias(name) for i, name in enumerate(PRICE_FIELDS) if i > 0],
     )
+
+
+def read_json_with_paths(
+    spark: SparkSession, root: str, columns: list[tuple[str, str, T.DataType]]
+) -> DataFrame:
+    """JSON lines staged through an ordered list of (JSON path, column, type).
+
+    Each line is kept as text and every column is extracted with its own path
+    (``$.page``, ``$.user.id``, ...), so field names in the files may differ from column
+    names, and a value that does not fit its type becomes null instead of failing the load.
+    Columns appear in list order.
+    """
+    use_utc(spark)
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(root)
+        .where(F.trim(F.col("value")) != "")
+    )
+    extracted = lines.select(
+        *[F.get_json_object("value", path).alias(name) for path, name, _ in columns],
+        F.col("_metadata.file_path").alias("src_file"),
+    )
+    return extracted.select(
+        *[_typed(name, dtype).alias(name) for _, name, dtype in columns], "src_file"
+    )

@@ -87,3 +87,16 @@ def test_text_helpers(spark):
     rows = df.select(normalize_spaces_lower("n"), area_code("loc"), file_stem("f")).collect()
     assert tuple(rows[0]) == ("the band name", "NJ-NY-PA", "btcusd")
     assert tuple(rows[1]) == (None, None, "a")
+
+
+def test_parse_timestamp_tries_formats_in_order(spark):
+    from feedloom.functions.time import parse_timestamp
+
+    df = spark.createDataFrame(
+        [("2024-03-09T02:00:03.000Z",), ("2024-03-09 02:00:03",), ("2024-03-09",), ("not a time",)], "t string"
+    )
+    got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
+    assert got[0] == dt.datetime(2024, 3, 9, 2, 0, 3)
+    assert got[1] == dt.datetime(2024, 3, 9, 2, 0, 3)
+    assert got[2] == dt.datetime(2024, 3, 9)
+    assert got[3] is None

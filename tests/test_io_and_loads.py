@@ -186,3 +186,38 @@ def test_csv_staging_quarantines_bad_numeric_rows(spark, scratch_dir):
         kt.stage_activity_csv(df)
     out = kt.stage_activity_csv(df, quarantine_path=f"{scratch_dir}/quarantine")
     assert out.count() == 1 and spark.read.parquet(f"{scratch_dir}/quarantine").count() == 2
+
+
+def test_json_staged_through_path_list(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from feedloom.sources.files import read_json_with_paths
+
+    folder = f"{scratch_dir}/log_data/2018/11"
+    os.makedirs(folder)
+    # Made-up activity lines: a number written as text, a float id, a missing field.
+    with open(f"{folder}/2018-11-01-events.json", "w") as f:
+        f.write('{"page": "NextSong", "ts": 1541105830796, "user": {"id": "39"}, "len": 200.5}\n')
+        f.write('{"page": "Home", "ts": 1541106106796.0, "user": {"id": ""}}\n')
+    cols = [("$.page", "page", T.StringType()), ("$.ts", "ts", T.LongType()),
+            ("$.user.id", "userId", T.StringType()), ("$.len", "length", T.DoubleType())]
+    rows = {r.page: r for r in read_json_with_paths(spark, f"{scratch_dir}/log_data", cols).collect()}
+    assert rows["NextSong"].ts == 1541105830796 and rows["NextSong"].userId == "39"
+    assert rows["Home"].ts == 1541106106796 and rows["Home"].length is None
+
+
+def test_expected_result_checks(spark):
+    from feedloom.operators.quality import expected_results
+
+    spark.createDataFrame([(1,), (None,)], "k int").createOrReplaceTempView("qc_t")
+    report = expected_results(spark, [("SELECT count(*) FROM qc_t WHERE k IS NULL", 0),
+                                      ("SELECT count(*) FROM qc_t", 2)]).collect()
+    assert [r.passed for r in report] == [False, True]
+    with pytest.raises(QualityCheckError):
+        raise_if_failed_report(spark)
+
+
+def raise_if_failed_report(spark):
+    from feedloom.operators.quality import expected_results, raise_if_failed
+
+    return raise_if_failed(expected_results(spark, [("SELECT count(*) FROM qc_t WHERE k IS NULL", 0)]))
