@@ -221,3 +221,25 @@ def raise_if_failed_report(spark):
     from feedloom.operators.quality import expected_results, raise_if_failed
 
     return raise_if_failed(expected_results(spark, [("SELECT count(*) FROM qc_t WHERE k IS NULL", 0)]))
+
+
+def test_price_quarantine_holds_timeless_and_inverted_bars(spark, odd_dir, scratch_dir):
+    from feedloom.plans.crypto_prices import check_price_files
+
+    report = check_price_files(spark, odd_dir, f"{scratch_dir}/quarantine").collect()
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    raw = read_feed(spark, odd_dir, "price_bars")
+    assert quarantined.count() == raw.where("time is null or high < low").count()
+    assert quarantined.where("time is null").count() == sum(r.null_time for r in report)
+    assert quarantined.where("time is not null and not (high < low)").count() == 0
+
+
+def test_hourly_load_stages_only_the_landed_prefix(spark, sf_small, scratch_dir):
+    import datetime as dt
+
+    log = read_feed(spark, sf_small, "activity_log")
+    songs = read_feed(spark, sf_small, "song_records")
+    cut = dt.datetime(2024, 3, 1)
+    sl.run_hourly_load(spark, log, songs, f"{scratch_dir}/h", fail_on_nulls=False, landed_before=cut)
+    staged = spark.read.parquet(f"{scratch_dir}/h/staging_events")
+    assert staged.count() == log.where(F.col("landed_at") < F.lit(cut)).count()
