@@ -500,3 +500,48 @@ WITH c AS (SELECT song, artist, count(*) AS plays_est FROM activity_log
 SELECT song, artist, plays_est FROM c
 WHERE plays_est >= (SELECT sum(plays_est) FROM c) * 0.001
 """
+
+
+def build_listener_retention_by_cohort(events: DataFrame) -> DataFrame:
+    """Weekly retention: listeners of each first-play week still playing n weeks later.
+
+    Weeks are 7-day blocks since the epoch (UTC). Per listener, the first week is a
+    ``min`` (partial aggregate); activity is one row per (listener, week), so the join and
+    the final count never see more than one row per listener and week.
+    """
+    week = F.floor(F.col("ts") / F.lit(7 * DAY_MS)).cast("long")
+    active = (
+        events.where(is_play() & has_user())
+        .select(F.col("userId").alias("user"), week.alias("week"))
+        .distinct()
+    )
+    first = active.groupBy("user").agg(F.min("week").alias("cohort"))
+    joined = active.join(first, "user")
+    counts = joined.groupBy("cohort", (F.col("week") - F.col("cohort")).alias("weeks_since")).agg(
+        F.count(F.lit(1)).alias("listeners")
+    )
+    sizes = counts.where(F.col("weeks_since") == 0).select("cohort", F.col("listeners").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.to_date(epoch_millis(F.col("cohort") * F.lit(7 * DAY_MS))).alias("cohort_week"),
+        F.col("weeks_since").cast("int").alias("weeks_since"),
+        "listeners",
+        "cohort_size",
+        (F.col("listeners") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def listener_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each first-play week's listeners who play again 0, 1, 2, ... weeks later."""
+    return build_listener_retention_by_cohort(_events(spark, base_dir))
+
+
+LISTENER_RETENTION_BY_COHORT_SQL = """
+WITH a AS (SELECT DISTINCT "userId" AS u, ts // 604800000 AS w FROM activity_log
+           WHERE page = 'NextSong' AND "userId" <> ''),
+f AS (SELECT u, min(w) AS cohort FROM a GROUP BY u),
+c AS (SELECT cohort, w - cohort AS weeks_since, count(*) AS listeners FROM a JOIN f USING (u) GROUP BY 1, 2),
+s AS (SELECT cohort, listeners AS cohort_size FROM c WHERE weeks_since = 0)
+SELECT CAST(epoch_ms(c.cohort * 604800000) AS DATE) AS cohort_week, CAST(weeks_since AS INTEGER) AS weeks_since,
+       listeners, cohort_size, listeners / cohort_size AS retention
+FROM c JOIN s USING (cohort)
+"""
