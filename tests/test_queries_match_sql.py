@@ -74,6 +74,8 @@ CASES = [
     (sp.sentiment_by_term_day, sp.SENTIMENT_BY_TERM_DAY_SQL),
     (sp.top_authors_by_reach, sp.TOP_AUTHORS_BY_REACH_SQL),
     (sp.hashtag_daily_counts, sp.HASHTAG_DAILY_COUNTS_SQL),
+    (sp.fact_posts, sp.FACT_POSTS_SQL),
+    (sp.sentiment_vs_bitcoin_price, sp.SENTIMENT_VS_BITCOIN_PRICE_SQL),
     (qc.check_star_not_null, qc.CHECK_STAR_NOT_NULL_SQL),
     (qc.check_star_unique, qc.CHECK_STAR_UNIQUE_SQL),
     (qc.check_star_references, qc.CHECK_STAR_REFERENCES_SQL),
