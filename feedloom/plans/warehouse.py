@@ -130,3 +130,20 @@ def warehouse_schema_reset(spark: SparkSession, base_dir: str, database: str = "
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def _reset_report_sql() -> str:
+    filled = {
+        "staging_prices": "(SELECT count(*) FROM price_bars)",
+        "staging_listings": f"(SELECT count(*) FROM ({cl.COIN_LISTINGS_LANDING_SQL}))",
+        "staging_posts": f"(SELECT count(*) FROM ({sp.POST_SEARCH_LANDING_SQL}))",
+    }
+    rows = [
+        f"SELECT '{name}' AS table_name, CAST({len(schema.fields)} AS INTEGER) AS column_count, "
+        f"CAST({filled.get(name, '0')} AS BIGINT) AS row_count"
+        for name, schema in TABLE_SPECS.items()
+    ]
+    return "\nUNION ALL ".join(rows)
+
+
+WAREHOUSE_SCHEMA_RESET_SQL = _reset_report_sql()
