@@ -439,16 +439,13 @@ def build_approx_popular_songs(log: DataFrame, share: float = 0.001) -> DataFram
     """Songs holding at least ``share`` of all plays, in one scan of the log.
 
     Per-song counts are combined map-side, so each partition ships at most one row per song
-    it saw; the total N is the sum of those counts (the same shuffle output, reused), and the
-    threshold is applied to the exact counts -- which meets any error bound on ``plays_est``.
+    it saw; the total N is the sum of those counts, a scalar subquery over the same shuffle
+    output, and the threshold is applied to the exact counts -- which meets any error bound
+    on ``plays_est``.
     """
     counts = log.where(is_play()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
-    total = counts.agg(F.sum("plays_est").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("plays_est") >= F.col("_n") * F.lit(share))
-        .select("song", "artist", "plays_est")
-    )
+    threshold = counts.agg(F.sum("plays_est") * F.lit(share)).scalar()
+    return counts.where(F.col("plays_est") >= threshold).select("song", "artist", "plays_est")
 
 
 def approx_popular_songs(spark: SparkSession, base_dir: str, share: float = 0.001) -> DataFrame:
