@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.coerce import user_id_int
-from feedloom.functions.keys import play_hash_key, with_dense_id
+from feedloom.functions.keys import play_hash_key, with_dense_id, with_monotonic_id
 from feedloom.functions.time import calendar_parts, epoch_millis, epoch_seconds
 from feedloom.operators.events import distinct_events, has_user, is_play
 from feedloom.sources.feeds import read_feed
@@ -220,9 +220,8 @@ def build_fact_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.year("start_time").cast("int").alias("year"),
         F.month("start_time").cast("int").alias("month"),
     )
-    return with_dense_id(fact, "songplay_id", _asc(LAKE_FACT_COLUMNS)).select(
-        "songplay_id", *LAKE_FACT_COLUMNS
-    )
+    # Ids only need to be distinct here: monotonic ids cost no shuffle, unlike dense ids.
+    return with_monotonic_id(fact, "songplay_id").select("songplay_id", *LAKE_FACT_COLUMNS)
 
 
 def rounded_song_side(songs: DataFrame) -> DataFrame:
@@ -460,6 +459,7 @@ SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS songpla
 FROM f
 """
 
+# Every column of the lake fact except its id, whose values are open.
 LAKE_FACT_SQL = f"""
 WITH ev AS ({_EVENTS_SQL}),
 s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
@@ -471,9 +471,7 @@ f AS (
   FROM ev p JOIN s ON s.title = p.song
   WHERE p.page = 'NextSong'
 )
-SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}, year NULLS FIRST, month NULLS FIRST) AS BIGINT)
-       AS songplay_id, *
-FROM f
+SELECT * FROM f
 """
 
 HOURLY_FACT_SQL = f"""

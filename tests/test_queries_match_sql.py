@@ -24,7 +24,6 @@ CASES = [
     (ms.song_artist_catalog, ms.SONG_ARTIST_CATALOG_SQL),
     (ms.star_schema_lookup_load, ms.LOOKUP_FACT_SQL),
     (ms.star_schema_staged_load, ms.STAGED_FACT_SQL),
-    (ms.star_schema_lake_load, ms.LAKE_FACT_SQL),
     (ms.star_schema_hourly_load, ms.HOURLY_FACT_SQL),
     (ms.plays_in_session, ms.PLAYS_IN_SESSION_SQL),
     (ms.user_by_id, ms.USER_BY_ID_SQL),
@@ -93,3 +92,12 @@ def dataset(request, data_root):
 def test_query_matches_reference_sql(spark, dataset, query, sql):
     base, con = dataset
     assert_same(query(spark, base), con, sql)
+
+
+def test_lake_fact_matches_sql_and_has_distinct_ids(spark, dataset):
+    from feedloom.plans import music_star as ms_
+
+    base, con = dataset
+    fact = ms_.star_schema_lake_load(spark, base)
+    assert fact.count() == fact.select("songplay_id").distinct().count()
+    assert_same(fact.drop("songplay_id"), con, ms_.LAKE_FACT_SQL)
