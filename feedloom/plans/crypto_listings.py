@@ -84,6 +84,19 @@ def build_coin_listings_landing(listings: DataFrame) -> DataFrame:
     )
 
 
+def land_listings(listings: DataFrame, path: str) -> DataFrame:
+    """Land listing responses as one JSON record per coin; a later response overwrites it.
+
+    Responses may arrive in any order: the stored record changes only for a response at
+    least as new as the one it came from (same rule as the landing query).
+    """
+    from feedloom.operators.merge import merge_latest
+
+    landed = build_coin_listings_landing(listings)
+    order = [F.col("fetched_at"), -F.col("cmc_rank"), F.col("curr_price")]
+    return merge_latest(landed, path, ["crypto_id"], order)
+
+
 def coin_listings_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flattened listings: the latest record of every coin."""
     return build_coin_listings_landing(read_feed(spark, base_dir, "coin_listings"))

@@ -243,3 +243,36 @@ def test_hourly_load_stages_only_the_landed_prefix(spark, sf_small, scratch_dir)
     sl.run_hourly_load(spark, log, songs, f"{scratch_dir}/h", fail_on_nulls=False, landed_before=cut)
     staged = spark.read.parquet(f"{scratch_dir}/h/staging_events")
     assert staged.count() == log.where(F.col("landed_at") < F.lit(cut)).count()
+
+
+def test_listing_landing_later_response_overwrites(spark, sf_mid, scratch_dir):
+    from feedloom.plans.crypto_listings import build_coin_listings_landing, land_listings
+
+    listings = read_feed(spark, sf_mid, "coin_listings")
+    path = f"{scratch_dir}/landed_listings"
+    first = land_listings(listings, path)
+    assert first.count() == first.select("crypto_id").distinct().count()
+    # A made-up older copy of the responses must not replace anything.
+    older = listings.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 1 DAY"))
+    again = land_listings(older, path)
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    # A newer copy replaces every coin's record.
+    newer = listings.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    latest = land_listings(newer, path)
+    want = build_coin_listings_landing(newer)
+    assert latest.exceptAll(want).count() == 0 and want.exceptAll(latest).count() == 0
+    assert all(f.endswith(".json") or f.startswith((".", "_")) for f in os.listdir(f"{path}/v=000000000002"))
+
+
+def test_post_landing_is_one_record_per_post(spark, sf_small, scratch_dir):
+    from feedloom.plans.social_posts import land_posts, post_search_landing
+
+    posts = read_feed(spark, sf_small, "social_posts")
+    terms = read_feed(spark, sf_small, "search_terms")
+    path = f"{scratch_dir}/landed_posts"
+    land_posts(posts, terms, path)
+    landed = land_posts(posts, terms, path)
+    want = post_search_landing(spark, sf_small)
+    got = landed.drop("term_pos", "fetched_at")
+    assert got.count() == want.count() == got.select("tweet_id").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
