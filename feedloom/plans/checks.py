@@ -69,7 +69,7 @@ def check_star_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact foreign keys of the lookup load that have no parent row in the dimensions."""
     log = read_feed(spark, base_dir, "activity_log")
     songs = read_feed(spark, base_dir, "song_records")
-    fact = ms.build_fact_lookup(log, songs)
+    fact = ms.build_fact_lookup(log, songs, with_ids=False)
     times = log.where(is_play()).select(epoch_millis("ts").alias("start_time"))
     return orphan_counts(
         fact,

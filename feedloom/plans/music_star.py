@@ -159,11 +159,13 @@ def _play_columns(start_time: Column) -> list[Column]:
     ]
 
 
-def build_fact_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
+def build_fact_lookup(log: DataFrame, songs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Every play event, with at most one exactly matching song attached.
 
     The catalogue is reduced to one row per (title, artist name, duration) -- the lowest
     song id, then artist id -- before the left join, so the join can never multiply plays.
+    ``with_ids=False`` leaves out ``songplay_id`` and so the ordered numbering pass, for
+    callers that only read the other columns.
     """
     plays = distinct_events(log).where(is_play())
     best = songs.groupBy("title", "artist_name", "duration").agg(
@@ -181,6 +183,8 @@ def build_fact_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("m.song_id").alias("song_id"),
         F.col("m.artist_id").alias("artist_id"),
     ).select(*FACT_COLUMNS)
+    if not with_ids:
+        return fact
     return with_dense_id(fact, "songplay_id", _asc(FACT_COLUMNS)).select(
         "songplay_id", *FACT_COLUMNS
     )
@@ -342,7 +346,10 @@ def plays_in_session(spark: SparkSession, base_dir: str, session_id: int | None
     Without a session id, the session of the earliest play is used (smallest start time,
     then smallest session id); it is found as a one-row aggregate joined back, not collected.
     """
-    fact = star_schema_lookup_load(spark, base_dir)
+    fact = build_fact_lookup(
+        read_feed(spark, base_dir, "activity_log"), read_feed(spark, base_dir, "song_records"),
+        with_ids=False,
+    )
     cols = ["start_time", "user_id", "song_id", "artist_id", "location"]
     if session_id is not None:
         return fact.where(F.col("session_id") == F.lit(session_id)).select(*cols)
