@@ -276,3 +276,14 @@ def test_post_landing_is_one_record_per_post(spark, sf_small, scratch_dir):
     got = landed.drop("term_pos", "fetched_at")
     assert got.count() == want.count() == got.select("tweet_id").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_command_line_runner_writes_the_query_result(spark, sf_small, scratch_dir):
+    from feedloom.__main__ import main
+    from feedloom.plans import music_analytics as ma
+
+    out = f"{scratch_dir}/top"
+    main(["feedloom.plans.music_analytics:top_songs_by_month", sf_small, out, "--param", "n=3"])
+    written = spark.read.parquet(out)
+    want = ma.top_songs_by_month(spark, sf_small, n=3)
+    assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
