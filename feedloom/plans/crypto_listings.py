@@ -17,20 +17,6 @@ from feedloom.sources.feeds import read_feed
 
 PRICE_DECIMAL = T.DecimalType(38, 12)
 
-LANDED_COLUMNS = [
-    "crypto_id",
-    "cmc_rank",
-    "name",
-    "symbol",
-    "date_added",
-    "max_supply",
-    "num_market_pairs",
-    "curr_price",
-    "curr_volume_24h",
-    "total_supply",
-    "circulating_supply",
-    "fetched_at",
-]
 
 
 def successful_entries(listings: DataFrame) -> DataFrame:
