@@ -287,3 +287,38 @@ def test_command_line_runner_writes_the_query_result(spark, sf_small, scratch_di
     written = spark.read.parquet(out)
     want = ma.top_songs_by_month(spark, sf_small, n=3)
     assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
+
+
+def test_raw_json_files_to_lake_tables(spark, scratch_dir):
+    import json
+
+    from feedloom.sources.files import read_activity_files, read_song_files
+
+    # Made-up raw files in the landed layout: one song object per file, daily log files.
+    songs_dir = f"{scratch_dir}/song_data/A/B/C"
+    os.makedirs(songs_dir)
+    for i, (title, dur) in enumerate([("Echo", 200.4), ("Echo", 200.5), ("Quiet \"Song\"", 90.0)]):
+        with open(f"{songs_dir}/TR{i}.json", "w") as f:
+            json.dump({"num_songs": 1, "artist_id": f"AR{i % 2}", "artist_latitude": None,
+                       "artist_longitude": None, "artist_location": "", "artist_name": "Band",
+                       "song_id": f"SO{i}", "title": title, "duration": dur, "year": 0}, f)
+    log_dir = f"{scratch_dir}/log_data/2024/01"
+    os.makedirs(log_dir)
+    lines = [
+        {"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F", "itemInSession": 0,
+         "lastName": "Lee", "length": 200.4, "level": "free", "location": "Town, NY", "method": "PUT",
+         "page": "NextSong", "registration": 1.540919166796e12, "sessionId": 5, "song": "Echo",
+         "status": 200, "ts": 1704067200000, "userAgent": "\"agent\"", "userId": "7"},
+        {"artist": None, "auth": "Logged Out", "firstName": None, "gender": None, "itemInSession": "1",
+         "lastName": None, "length": None, "level": "free", "location": None, "method": "GET",
+         "page": "Home", "registration": None, "sessionId": 5, "song": None, "status": 200,
+         "ts": 1704067260000.0, "userAgent": None, "userId": ""},
+    ]
+    with open(f"{log_dir}/2024-01-01-events.json", "w") as f:
+        f.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    songs = read_song_files(spark, f"{scratch_dir}/song_data")
+    log = read_activity_files(spark, f"{scratch_dir}/log_data")
+    assert songs.count() == 3 and log.where("itemInSession = 1 and ts = 1704067260000").count() == 1
+    t = sl.run_lake_load(spark, log, songs, f"{scratch_dir}/lake")
+    assert t["songplays"].count() == 2  # the play pairs with both "Echo" song rows
+    assert t["users"].count() == 1 and t["time"].count() == 1
