@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedloom.functions.coerce import parse_double, parse_failed, parse_whole, user_id_int
 from feedloom.functions.keys import play_hash_key
