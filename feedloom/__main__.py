@@ -26,6 +26,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named query and write its result."""
     parser = argparse.ArgumentParser(prog="python -m feedloom", description=__doc__.splitlines()[0])
     parser.add_argument("query", help="module:function returning a DataFrame")
     parser.add_argument("base_dir", help="folder holding <feed>.parquet datasets")

@@ -34,6 +34,7 @@ def _listener() -> Column:
 
 
 def build_daily_listening_summary(events: DataFrame) -> DataFrame:
+    """Per UTC day of distinct plays: plays, distinct listeners, paid plays, seconds listened."""
     plays = events.where(is_play())
     return plays.groupBy(F.to_date(epoch_millis("ts")).alias("play_date")).agg(
         F.count(F.lit(1)).alias("plays"),
@@ -49,6 +50,7 @@ def daily_listening_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_top_songs_by_month(events: DataFrame, n: int = 10) -> DataFrame:
+    """Per calendar month, (song, artist) pairs ranked by plays; ranks up to n kept with ties."""
     plays = events.where(is_play())
     per_song = plays.groupBy(
         F.trunc(F.to_date(epoch_millis("ts")), "month").alias("month_start"), "song", "artist"
@@ -63,6 +65,7 @@ def top_songs_by_month(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
 
 
 def build_user_listening_profile(events: DataFrame) -> DataFrame:
+    """Per identified listener: plays, sessions, distinct songs, time listened, first/last play, paid share."""
     plays = events.where(is_play() & has_user())
     return plays.groupBy(F.col("userId").cast("bigint").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"),
@@ -81,6 +84,7 @@ def user_listening_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_session_summary(events: DataFrame) -> DataFrame:
+    """Per session id: user, span, events, plays, seconds listened and whether the last event is a logout."""
     e = events.where(F.col("sessionId").isNotNull())
     play = is_play()
     last = F.max(
@@ -162,6 +166,7 @@ def sessions_by_inactivity(spark: SparkSession, base_dir: str, gap_minutes: int
 
 
 def build_level_transitions(events: DataFrame) -> DataFrame:
+    """Each event whose level differs from the user's previous event, in (ts, session, item) order."""
     e = events.where(has_user() & F.col("level").isNotNull()).select(
         F.col("userId").cast("bigint").alias("user_id"), "ts", "sessionId", "itemInSession", "level"
     )
@@ -185,6 +190,7 @@ def level_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_unmatched_plays_report(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays whose (song, artist) has no catalogue record, counted per pair (nulls never match)."""
     plays = events.where(is_play())
     catalog = songs.select("title", "artist_name").distinct()
     unmatched = plays.join(
@@ -207,6 +213,7 @@ def unmatched_plays_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_catalog_song_conflicts(songs: DataFrame) -> DataFrame:
+    """Song ids with more than one distinct version of their metadata."""
     version = F.struct("title", "artist_id", "artist_name", "duration", "year")
     return (
         songs.where(F.col("song_id").isNotNull())
@@ -227,6 +234,7 @@ def catalog_song_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_page_transition_counts(events: DataFrame) -> DataFrame:
+    """Counts of (page, next page) moves within sessions, ordered by item position, time, page."""
     e = events.where(F.col("sessionId").isNotNull()).select(
         "sessionId", "itemInSession", "ts", "page"
     )
@@ -247,6 +255,7 @@ def page_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_plays_by_weekday_hour(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per (Sunday-0 weekday, hour) in UTC."""
     t = epoch_millis("ts")
     return (
         events.where(is_play())
@@ -261,6 +270,7 @@ def plays_by_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_plays_by_area(events: DataFrame) -> DataFrame:
+    """Plays, listeners and paying listeners per area code taken from the location text."""
     return (
         events.where(is_play())
         .groupBy(area_code("location").alias("area"))

@@ -53,6 +53,7 @@ def identity_links(songs: DataFrame, tolerance: Decimal = DURATION_TOLERANCE) ->
 
 
 def build_artist_identity_groups(spark: SparkSession, songs: DataFrame) -> DataFrame:
+    """Artist ids with the smallest id of their identity group and the group size."""
     nodes = songs.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("id")).distinct()
     labels = connected_components(spark, nodes, identity_links(songs))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

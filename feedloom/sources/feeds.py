@@ -175,6 +175,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def feed_path(base_dir: str, name: str) -> str:
+    """Path of one feed dataset below a base folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
