@@ -552,3 +552,16 @@ SELECT CAST(epoch_ms(c.cohort * 604800000) AS DATE) AS cohort_week, CAST(weeks_s
        listeners, cohort_size, listeners / cohort_size AS retention
 FROM c JOIN s USING (cohort)
 """
+
+
+def stage_events(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Write the deduplicated activity events once, partitioned by UTC event date.
+
+    Every listening report starts from the same distinct events; a reporting run can stage
+    them once here and hand the staged table to the ``build_*`` functions, so the full-log
+    dedup shuffle is paid once instead of once per report. The date folders let date-bounded
+    reports prune what they read. Returns the staged table.
+    """
+    events = _events(spark, base_dir).withColumn("event_date", F.to_date(epoch_millis("ts")))
+    events.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(out)
+    return spark.read.parquet(out)

@@ -322,3 +322,14 @@ def test_raw_json_files_to_lake_tables(spark, scratch_dir):
     t = sl.run_lake_load(spark, log, songs, f"{scratch_dir}/lake")
     assert t["songplays"].count() == 2  # the play pairs with both "Echo" song rows
     assert t["users"].count() == 1 and t["time"].count() == 1
+
+
+def test_reports_over_staged_events_equal_direct_reports(spark, sf_small, scratch_dir):
+    from feedloom.plans import music_analytics as ma
+
+    staged = ma.stage_events(spark, sf_small, f"{scratch_dir}/events")
+    assert any(d.startswith("event_date=") for d in os.listdir(f"{scratch_dir}/events"))
+    for build, direct in [(ma.build_daily_listening_summary, ma.daily_listening_summary),
+                          (ma.build_plays_by_area, ma.plays_by_area)]:
+        a, b = build(staged), direct(spark, sf_small)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
