@@ -115,15 +115,16 @@ def instants(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize_instants(per_instant: DataFrame, gap_ms: int) -> DataFrame:
+def sessionize_instants(per_instant: DataFrame, gap_ms: int, bucket_ms: int = DAY_MS) -> DataFrame:
     """Cut each user's instants into sessions at gaps longer than ``gap_ms``.
 
     A new session starts at an instant more than ``gap_ms`` after the user's previous
     instant; each instant then takes the last session start at or before it. Both ordered
-    steps are split into daily buckets per user, so a heavy user is spread over many tasks.
+    steps are split into time buckets per user (``bucket_ms``, a day by default; smaller for
+    accounts that produce many events per day), so a heavy user is spread over many tasks.
     Returns user_id, session_start, first_ts, last_ts, events, plays.
     """
-    day = F.floor(F.col("ts") / F.lit(DAY_MS))
+    day = F.floor(F.col("ts") / F.lit(bucket_ms))
     with_prev = previous_in_order(per_instant, ["user_id"], ["ts"], ["ts"], day)
     starts = with_prev.withColumn(
         "start_ts",
@@ -165,12 +166,12 @@ def sessions_by_inactivity(spark: SparkSession, base_dir: str, gap_minutes: int
     return build_sessions_by_inactivity(_events(spark, base_dir), gap_minutes)
 
 
-def build_level_transitions(events: DataFrame) -> DataFrame:
+def build_level_transitions(events: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Each event whose level differs from the user's previous event, in (ts, session, item) order."""
     e = events.where(has_user() & F.col("level").isNotNull()).select(
         F.col("userId").cast("bigint").alias("user_id"), "ts", "sessionId", "itemInSession", "level"
     )
-    day = F.floor(F.col("ts") / F.lit(DAY_MS))
+    day = F.floor(F.col("ts") / F.lit(bucket_ms))
     with_prev = previous_in_order(
         e, ["user_id"], ["ts", "sessionId", "itemInSession", "level"], ["level"], day
     )

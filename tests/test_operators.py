@@ -126,3 +126,17 @@ def test_quality_reports_pass_and_fail(spark):
     with pytest.raises(QualityCheckError):
         raise_if_failed(counts)
     raise_if_failed(row_counts([("good", good)]))
+
+
+def test_level_transitions_do_not_depend_on_bucket_width(spark, sf_small):
+    from feedloom.operators.events import distinct_events
+    from feedloom.plans import music_analytics as ma
+    from feedloom.sources.feeds import read_feed
+
+    events = distinct_events(read_feed(spark, sf_small, "activity_log"))
+    day = ma.build_level_transitions(events)
+    hour = ma.build_level_transitions(events, bucket_ms=3_600_000)
+    assert day.exceptAll(hour).count() == 0 and hour.exceptAll(day).count() == 0
+    sessions_day = ma.sessionize_instants(ma.instants(events), 1_800_000)
+    sessions_min = ma.sessionize_instants(ma.instants(events), 1_800_000, bucket_ms=600_000)
+    assert sessions_day.exceptAll(sessions_min).count() == 0 and sessions_min.exceptAll(sessions_day).count() == 0
