@@ -40,3 +40,48 @@ def merge_latest(
     version = (versions[-1] + 1) if versions else 0
     write_version(merged, path, version, fmt=fmt)
     return read_version(spark, path, new.schema, fmt=fmt)
+
+
+def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    cond = None
+    for k in key:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def insert_ignore(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows plus the new rows whose key is not stored yet (the first row wins).
+
+    Keys are compared null-safely; ``new`` should already hold one row per key.
+    """
+    return stored.unionByName(new.join(stored, _null_safe(new, stored, key), "left_anti"))
+
+
+def upsert_columns(
+    stored: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    order: str,
+    update: Sequence[str],
+) -> DataFrame:
+    """Upsert on ``key``: ``update`` columns take the latest value, all others keep the first.
+
+    ``order`` names a column that orders versions of a row (for example the event time);
+    stored and new rows are merged by one aggregation per key: ``min`` over a struct led by
+    the order for the kept columns and ``max`` for the updated ones, so a late-arriving
+    older row can neither overwrite the kept values nor roll back the updated ones.
+    """
+    key, update = list(key), list(update)
+    kept = [c for c in stored.columns if c not in key and c not in update and c != order]
+    both = stored.unionByName(new)
+    merged = both.groupBy(*key).agg(
+        F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in kept])).alias("_first"),
+        F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in update])).alias("_last"),
+    )
+    return merged.select(
+        *key,
+        *[F.col("_first." + c).alias(c) for c in kept],
+        *[F.col("_last." + c).alias(c) for c in update],
+        F.col("_last._o").alias(order),
+    ).select(*stored.columns)

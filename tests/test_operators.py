@@ -140,3 +140,19 @@ def test_level_transitions_do_not_depend_on_bucket_width(spark, sf_small):
     sessions_day = ma.sessionize_instants(ma.instants(events), 1_800_000)
     sessions_min = ma.sessionize_instants(ma.instants(events), 1_800_000, bucket_ms=600_000)
     assert sessions_day.exceptAll(sessions_min).count() == 0 and sessions_min.exceptAll(sessions_day).count() == 0
+
+
+def test_insert_ignore_and_upsert_columns(spark):
+    from feedloom.operators.merge import insert_ignore, latest_per_key, upsert_columns
+
+    stored = spark.createDataFrame([(1, "Ann", "free", 10), (2, "Bo", "paid", 5)],
+                                   "user_id int, name string, level string, ts long")
+    # Made-up later rows: user 1 renamed and upgraded, a late old row for user 2, a new user 3.
+    new = spark.createDataFrame([(1, "Annie", "paid", 20), (2, "Bob", "free", 1), (3, "Cy", "free", 7)],
+                                "user_id int, name string, level string, ts long")
+    ins = sorted(tuple(r) for r in insert_ignore(stored, new, ["user_id"]).collect())
+    assert ins == [(1, "Ann", "free", 10), (2, "Bo", "paid", 5), (3, "Cy", "free", 7)]
+    ups = {r.user_id: (r.name, r.level) for r in upsert_columns(stored, new, ["user_id"], "ts", ["level"]).collect()}
+    assert ups == {1: ("Ann", "paid"), 2: ("Bob", "paid"), 3: ("Cy", "free")}
+    last = {r.user_id: r.name for r in latest_per_key(new.unionByName(stored), ["user_id"], [F.col("ts")]).collect()}
+    assert last == {1: "Annie", 2: "Bo", 3: "Cy"}
