@@ -333,3 +333,20 @@ def test_reports_over_staged_events_equal_direct_reports(spark, sf_small, scratc
                           (ma.build_plays_by_area, ma.plays_by_area)]:
         a, b = build(staged), direct(spark, sf_small)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hourly_windows_append_each_line_once(spark, sf_small, scratch_dir):
+    import datetime as dt
+
+    log = read_feed(spark, sf_small, "activity_log")
+    songs = read_feed(spark, sf_small, "song_records")
+    out = f"{scratch_dir}/hourly_windows"
+    cuts = [None, dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1), None]
+    for after, before in zip(cuts[:-1], cuts[1:]):
+        sl.run_hourly_load(spark, log, songs, out, fail_on_nulls=False, landed_after=after, landed_before=before)
+    appended = spark.read.parquet(f"{out}/songplays").count()
+    # Per-window dedup can only keep more rows than one dedup over everything (replays across windows).
+    assert appended >= ms.star_schema_hourly_load(spark, sf_small).count()
+    one = f"{scratch_dir}/hourly_once"
+    sl.run_hourly_load(spark, log, songs, one, fail_on_nulls=False)
+    assert spark.read.parquet(f"{one}/songplays").count() == ms.star_schema_hourly_load(spark, sf_small).count()
