@@ -9,10 +9,12 @@ placeholders must correspond: wherever the item repeats a number or a name, so m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import words
@@ -113,6 +115,27 @@ class Items:
             yield text, self.ids[item[begin]], int(at[begin] - found.bounds[text]), n, int((mine != theirs).sum())
 
 
+def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The items' ids and texts, in blocks of about ``BLOCK_CHARS`` characters that are sent to all tasks in turn."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(chars // BLOCK_CHARS) + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        rows = [r for r in rows if len(r.text.split()) >= 5]
+        yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+
+
+def search(table: Broadcast, texts: list[str | None], least: int, width: int) -> Iterator[tuple]:
+    """As ``Items.matches``, with the text's place in the whole list."""
+    ids, item_texts = table.value
+    if ids:
+        index = Items(np.array(ids, dtype=np.int64), item_texts, width)
+        for part in words.slices(texts):
+            for text, *found in index.matches(texts[part], least):
+                yield part.start + text, *found
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13, width: int = 8) -> DataFrame:
     """Passages of at least ``least`` successive words that documents share with a benchmark item.
 
@@ -121,31 +144,36 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13,
     ``first_word``, ``n_words`` and ``n_changed`` (placeholders that stand for something else than in the item).
     Rows with a null text or item give none; equal rows of either table give equal results.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // BLOCK_CHARS) + 1
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        rows = [r for r in rows if len(r.text.split()) >= 5]
-        table = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+    columns = ["doc_id", "item_id", "first_word", "n_words", "n_changed"]
 
-        def search(batches: Iterator[pd.DataFrame], table=table) -> Iterator[pd.DataFrame]:
-            ids, texts = table.value
-            index = Items(np.array(ids, dtype=np.int64), texts, width) if ids else None
+    def passages(table: Broadcast) -> DataFrame:
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                doc_ids, texts = batch["doc_id"].astype("Int64"), words.text_list(batch["text"])
-                for part in words.slices(texts) if index else ():
-                    rows = [(doc_ids.iloc[part.start + i], *x) for i, *x in index.matches(texts[part], least)]
-                    out = pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "n_words", "n_changed"])
-                    yield out.astype({"doc_id": "Int64"})
-
-        passages = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            search, "doc_id long, item_id long, first_word long, n_words long, n_changed long"
-        )
-        found = passages if found is None else found.unionByName(passages)
-    return found
+                ids = batch["doc_id"].astype("Int64")
+                rows = [(ids.iloc[i], *found) for i, *found in search(table, words.text_list(batch["text"]), least, width)]
+                yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        return texts.mapInPandas(find, ", ".join(f"{c} long" for c in columns))
+
+    return reduce(DataFrame.unionByName, map(passages, item_blocks(benchmark)))
+
+
+def drop_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13, width: int = 8) -> DataFrame:
+    """The table without the rows in whose text ``find_benchmark_items`` finds a passage."""
+
+    def is_clean(table: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def clean(texts: pd.Series) -> pd.Series:
+            out = np.ones(len(texts), dtype=bool)
+            out[[i for i, *_ in search(table, words.text_list(texts), least, width)]] = False
+            return pd.Series(out)
+
+        return clean("text")
+
+    for table in item_blocks(benchmark):
+        docs = docs.where(is_clean(table))
+    return docs
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,7 +156,7 @@ def encoder(spark: SparkSession, vocabulary: str) -> tuple[Column, Column]:
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = byte_pairs(source.value)
         for batch in ids:
-            yield pd.Series([model.decode(i.tolist()) for i in batch], dtype=object)
+            yield pd.Series([model.decode(np.asarray(i).tolist()) for i in batch], dtype=object)
 
     return encode, decode
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import words
-from feedloom.llm.shelves import one_row_per_id, real_id
+from feedloom.llm.shelves import first_row_per_id, one_row_per_id, real_id
 from feedloom.llm.tables import read_table
 from feedloom.operators.graph import connected_components
 from feedloom.session import ensure_checkpoint_dir
@@ -167,10 +167,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     leads = sets.select(*same, "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
     leads = leads.select(*same, F.coalesce("label", "doc").alias("component_id"))
     grouped = signed.select("doc_id", *same).join(leads, same, "left")
-    component = F.coalesce("component_id", "doc_id")
-    return grouped.select(
-        real_id(), "n_shingles", F.when(component != F.lit(-(2**63)), component).alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    kept = F.col("component_id") == F.col("doc_id")
+    return grouped.select(real_id(), "n_shingles", real_id("component_id"), kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The table without the rows whose group has a document with a smaller id; a repeated id keeps one row."""
+    kept = near_duplicates(docs, size, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    docs = first_row_per_id(docs)
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.shelves import one_row_per_id, real_id
+from feedloom.llm.shelves import first_row_per_id, one_row_per_id, real_id
 from feedloom.llm.tables import read_table
 from feedloom.session import ensure_checkpoint_dir
 
@@ -127,10 +127,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, without personal data.
+    """The table with personal data taken out of ``text``.
 
     A value gives way to its kind, as in ``[email]``, a generalised word to ``[word]``; a removed word goes. Of
-    overlapping spans the first to start stands for all. A null text stays null.
+    overlapping spans the first to start stands for all. A null text stays null. A repeated id keeps one row.
     """
     found = find_personal_data(docs)
     spans = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.*")
@@ -147,11 +147,14 @@ def sanitise(docs: DataFrame) -> DataFrame:
         return F.substring("text", (begin + 1).cast("int"), F.greatest(end - begin, F.lit(0)).cast("int"))
 
     clean = F.concat(
-        F.array_join(F.transform("cuts", lambda c: F.concat(piece(c["kept_from"], c["start"]), c["instead"])), ""),
-        piece(F.col("rest_from"), F.length("text")),
+        F.array_join(F.transform("_cut.cuts", lambda c: F.concat(piece(c["kept_from"], c["start"]), c["instead"])), ""),
+        piece(F.col("_cut.rest_from"), F.length("text")),
     )
-    joined = one_row_per_id(docs).join(cuts, "doc_id", "left")
-    return joined.select(real_id(), F.when(F.col("cuts").isNull(), F.col("text")).otherwise(clean).alias("text"))
+    docs = first_row_per_id(docs)
+    cuts = cuts.select(real_id().alias("_id"), F.struct("cuts", "rest_from").alias("_cut"))
+    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["_id"]), "left")
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(clean).alias("text")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,16 +21,22 @@ SHELF_CHARS = 24_000_000
 NO_ID = -(2**63)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each document; a null id becomes ``NO_ID``.
+def first_row_per_id(docs: DataFrame) -> DataFrame:
+    """The table with every ``doc_id``, null too, in one row.
 
-    A ``doc_id`` names one document. Where a table repeats one, the smallest text stands for all its
-    rows (null only if all are). The table is regrouped only if a repeat exists.
+    A ``doc_id`` names one document. Where a table repeats one, the row with the smallest text stands for all of
+    them (a null text only if all are null). The table is regrouped only if a repeat exists.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text"))
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    return docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), "text"))
+    return docs.groupBy(F.col("doc_id").alias("_id")).agg(rows.alias("_row")).select("_row.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each document, as ``first_row_per_id`` has it; a null id becomes ``NO_ID``."""
+    docs = first_row_per_id(docs.select("doc_id", "text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
 
 
 def real_id(column: str = "doc_id") -> Column:
@@ -66,13 +72,20 @@ def pack(keys: np.ndarray) -> bytes:
 
     The high planes hold little but zeros, which the compression of shuffle files takes out.
     """
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return to_planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack(blob: bytes) -> np.ndarray:
-    planes = np.frombuffer(blob, dtype=np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(from_planes(blob, np.uint64), dtype=np.uint64)
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(blob: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(blob, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 def unpack_all(blobs: pd.Series) -> tuple[np.ndarray, np.ndarray]:

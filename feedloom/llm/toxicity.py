@@ -186,6 +186,11 @@ def toxicity_score(spark: SparkSession, model: LetterModel | None) -> Column:
     return score
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The table without the rows whose text scores 0.5 or more, by a model learned from all labels."""
+    return docs.where(toxicity_score(docs.sparkSession, fit_toxicity(docs, labels))("text") < 0.5)
+
+
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document. Labels of every fifth document, by a hash of its id, are not learned from."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shelf string"
 
@@ -11,11 +12,16 @@ def words(rng: random.Random, n: int, vocabulary: int = 400) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(n)]
 
 
+def split_words(text: str | None) -> list[str]:
+    """Words as the operators see them: other blanks, like U+00A0, do not part words."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def make_texts(seed: int = 7) -> list[str | None]:
     """Texts that share passages, repeat themselves, are copies, are empty or are null."""
     rng = random.Random(seed)
     passages = [words(rng, n) for n in (12, 19, 20, 21, 35, 60)]
-    texts: list[str | None] = [None, "", " \t\n ", "one", "one", "Über maß 😀 é"]
+    texts: list[str | None] = [None, "", " \t\n ", "one", "one", "Über\xa0maß 😀 é"]
     for i in range(60):
         parts = words(rng, rng.randrange(0, 80))
         for _ in range(rng.randrange(3)):

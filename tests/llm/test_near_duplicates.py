@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from corpus import DOCUMENT_SCHEMA, documents, make_texts, words
+from corpus import DOCUMENT_SCHEMA, documents, make_texts, split_words, words
 
 from feedloom.llm.near_duplicates import near_duplicates
 
@@ -10,7 +10,7 @@ from feedloom.llm.near_duplicates import near_duplicates
 def brute_force(texts, size, percent):
     sets = []
     for text in texts:
-        w = (text or "").lower().split()
+        w = split_words((text or "").lower())
         sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
     group = list(range(len(texts)))
     for i, a in enumerate(sets):

@@ -52,6 +52,6 @@ def test_words_that_occur_with_one_value_only_are_taken_out(spark):
 
 
 def test_overlapping_values_and_empty_table(spark):
-    docs = documents(spark, ["a +1 4111111111111111 b 1.2.3.4, c"])
-    assert sanitise(docs).first().text == "a +[card] b [ip], c"
+    docs = documents(spark, ["a 1.2.3.4@example.org b 1.2.3.4, c"])
+    assert sanitise(docs).first().text == "a [email] b [ip], c"
     assert find_personal_data(spark.createDataFrame([], DOCUMENT_SCHEMA)).count() == 0

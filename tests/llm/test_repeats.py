@@ -1,8 +1,6 @@
 from __future__ import annotations
 
-import re
-
-from corpus import DOCUMENT_SCHEMA, documents, make_texts
+from corpus import DOCUMENT_SCHEMA, documents, make_texts, split_words
 
 from feedloom.llm.repeats import remove_repeats
 
@@ -10,7 +8,7 @@ from feedloom.llm.repeats import remove_repeats
 def brute_force(texts, width=20):
     seen, out = set(), []
     for text in texts:
-        found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        found = split_words(text)
         gone = [False] * len(found)
         for i in range(len(found) - width + 1):
             window = tuple(found[i : i + width])
