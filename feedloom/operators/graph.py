@@ -8,39 +8,28 @@ from pyspark.sql import functions as F
 from feedloom.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` (either direction).
-    Each round every node takes the smallest label among itself and its neighbours, then
-    jumps once to the label of its label (pointer doubling), so long chains shrink quickly.
-    Labels only decrease and always name a node of the component, so the fixed point is the
-    component minimum. Each round's labels are checkpointed to shared storage, which keeps
-    the plan short and lets a lost executor recompute from the last round, not from scratch.
+    ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` (either direction). Each round links
+    every node's neighbours to its smallest neighbour, first the larger ones, then the smaller ones.
+    Components keep their nodes and turn into stars around their smallest one, long chains in a number
+    of rounds that grows with the logarithm of their length. The loop ends when a round changes nothing.
+    Each round's links are checkpointed to shared storage, so a lost executor never costs all rounds.
     """
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        via_edges = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        hooked = labels.unionByName(via_edges).groupBy("id").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("label"))
+    links = links.distinct().checkpoint()
+    state = None
+    while True:
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("id", "label").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            break
+        both = links.union(links.select("label", "id"))
+        lowest = both.groupBy("id").agg(F.least("id", F.min("label")).alias("lowest"))
+        larger = both.where("label > id").join(lowest, "id").select(F.col("label").alias("id"), F.col("lowest").alias("label")).distinct()
+        lowest = larger.groupBy("id").agg(F.min("label").alias("lowest"))
+        near = larger.join(lowest, "id")
+        ends = F.explode(F.array("id", "label")).alias("id")
+        links = near.select(ends, F.col("lowest").alias("label")).where("id <> label").distinct().checkpoint()
+    return nodes.select("id").distinct().join(links, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
