@@ -80,7 +80,7 @@ class BytePairs:
                     right = self.halves[right][0]
                 else:
                     break
-            if len(self.follows) > 10 * REMEMBERED:
+            if len(self.follows) > REMEMBERED:
                 self.follows.clear()
             self.follows[pair] = answer
         return answer

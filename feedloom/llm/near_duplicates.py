@@ -14,6 +14,7 @@ others, and only documents that are then still in different groups are compared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from feedloom.session import ensure_checkpoint_dir
 
 CHUNKS, CHUNK = 8, 4
 PLACES = CHUNKS * CHUNK
+#: Rounds in which one more member of the largest group under a key meets those outside it.
+INTRODUCTIONS = 3
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES = words.byte_codes(fold_case=True)
 
@@ -129,40 +132,47 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").checkpoint()
     near_size = F.expr(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-    pivots = members.where("doc = pivot").select("key", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"))
-    members = members.select("key", "doc", "n", F.col("doc").alias("group"))
-    used = pivots.select("key", F.col("pivot").alias("doc"))
-    pairs = members.join(pivots, "key").where("doc <> pivot").where(near_size)
-    tried = links = None
+    pivot = [F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")]
+    members = members.withColumn("group", F.col("doc"))
+    pivots = members.where("doc = pivot").select("key", *pivot)
+    members = members.drop("pivot")
+    tried = links = used = None
     groups = members.select(F.col("doc").alias("id"), F.col("doc").alias("label")).limit(0)
-    most = 1
-    while True:
+    most = 1  # documents to compare with all others under a key at once; grows, so that few rounds are needed
+    for turn in count(1):
+        pairs = members.join(pivots, "key").where("group <> pivot_group").where(near_size)
         pairs = pairs.select(F.greatest("doc", "pivot").alias("src"), F.least("doc", "pivot").alias("dst")).distinct()
         pairs = (pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
         if not pairs.isEmpty():
             new = confirmed(pairs, texts, size, percent).checkpoint()
             links = new if links is None else links.unionByName(new)
-            ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-            groups = connected_components(spark, ends, links)
+            ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
+            groups = connected_components(spark, ends, links).checkpoint()
         # Keys under which documents of different groups still meet, and the largest group under each.
-        members = members.drop("group").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
+        members = members.drop("group", "largest").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
             "key", "doc", "n", F.coalesce("label", "doc").alias("group")
         )
         sizes = members.groupBy("key", "group").count().groupBy("key")
         largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-        members = members.join(largest.where("groups > 1"), "key").checkpoint()
-        most *= 4
+        members = members.join(largest.where("groups > 1").drop("groups"), "key").checkpoint()
+        if members.isEmpty():
+            break
+        if turn <= INTRODUCTIONS:
+            # Most copies are close to some member of the largest group: another one of it meets all outside it.
+            drawn = F.min_by(F.struct("doc", "n", "group"), F.struct(F.xxhash64("doc", F.lit(turn)), "doc")).alias("p")
+            pivots = members.where("group = largest").groupBy("key").agg(drawn).select("key", "p.*").select("key", *pivot)
+            continue
+        # Whoever is still outside meets everybody; then no pair is left out.
+        rest = members.where("group <> largest")
+        rest = rest if used is None else rest.join(used, ["key", "doc"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("key").orderBy("doc"))
-        rest = members.where("group <> largest").join(used, ["key", "doc"], "left_anti").withColumn("rank", rank)
-        pivots = rest.where(F.col("rank") <= most).select(
-            "key", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")
-        ).checkpoint()
+        most *= 8
+        pivots = rest.withColumn("rank", rank).where(F.col("rank") <= most).select("key", *pivot).checkpoint()
         if pivots.isEmpty():
             break
-        used = used.unionByName(pivots.select("key", F.col("pivot").alias("doc")))
-        members = members.select("key", "doc", "n", "group")
-        pairs = members.join(pivots, "key").where("group <> pivot_group").where(near_size)
+        met = pivots.select("key", F.col("pivot").alias("doc"))
+        used = met if used is None else used.unionByName(met)
 
     leads = sets.select(*same, "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
     leads = leads.select(*same, F.coalesce("label", "doc").alias("component_id"))

@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of text on one shelf, and so about 4 million words.
-SHELF_CHARS = 24_000_000
+#: Bytes of text on one shelf, and so one or two million words.
+SHELF_CHARS = 10_000_000
 #: A null ``doc_id`` is handled as this number and sorts before all others.
 NO_ID = -(2**63)
 
@@ -49,14 +49,16 @@ def shelve(docs: DataFrame) -> tuple[DataFrame, int]:
     spark = docs.sparkSession
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(chars // SHELF_CHARS) + 1)
-    steps = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array(F.lit(1.0))
-    cuts = np.array(docs.agg(F.percentile_approx("doc_id", steps, 10 * n + 1000)).first()[0] or [], dtype=np.int64)
+    shares = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array(F.lit(1.0))
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 10 * n + 1000).alias("cuts")).first().cuts or []
+    cuts = F.lit(sorted(cuts) or [0])
+    jumps = F.lit([2**k for k in range(n.bit_length(), -1, -1)])
 
-    @F.pandas_udf("int")
-    def shelf_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="left").astype(np.int32))
+    def jump(at: Column, step: Column) -> Column:
+        """Binary search for the number of cuts below the id."""
+        return F.when(F.get(cuts, at + step - 1) < F.col("doc_id"), at + step).otherwise(at)
 
-    return docs.withColumn("shelf", shelf_of("doc_id")), n
+    return docs.withColumn("shelf", F.aggregate(jumps, F.lit(0), jump)), n
 
 
 def deal(keys: np.ndarray, parts: int, bits: int = 64) -> Iterator[tuple[int, slice]]:
