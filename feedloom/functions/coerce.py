@@ -22,6 +22,9 @@ def empty_to_null(c: str | Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
 def numeric_text(c: str | Column) -> Column:
     """The text with surrounding blanks removed, or null when nothing remains."""
     t = F.trim(_col(c))
@@ -33,8 +36,13 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Decimal or scientific text to double; null when empty or unparsable."""
-    return _try_cast(numeric_text(c), "double")
+    """Decimal or scientific text to double; null when empty, unparsable or too large.
+
+    Hexadecimal numbers, type suffixes (``39d``), ``NaN`` and ``Infinity`` are not decimal text.
+    """
+    text = numeric_text(c)
+    value = _try_cast(F.when(text.rlike(_NUMBER), text), "double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_whole(c: str | Column, type_name: str = "bigint") -> Column:
@@ -43,8 +51,10 @@ def parse_whole(c: str | Column, type_name: str = "bigint") -> Column:
     ``'39.0'`` gives 39 and ``'1.70412E+12'`` gives 1704120000000. A fraction or a value out
     of the type's range gives null.
     """
-    d = parse_double(c)
-    return F.when(d == F.floor(d), _try_cast(d, type_name))
+    text = numeric_text(c)
+    exact = _try_cast(F.when(text.rlike(_NUMBER), text), "decimal(38,10)")
+    double = parse_double(c)
+    return F.when((exact == F.floor(exact)) & (double == F.floor(double)), _try_cast(exact, type_name))
 
 
 def parse_failed(raw: str | Column, parsed: Column) -> Column:

@@ -564,5 +564,5 @@ def stage_events(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     reports prune what they read. Returns the staged table.
     """
     events = _events(spark, base_dir).withColumn("event_date", F.to_date(epoch_millis("ts")))
-    events.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(out)
+    events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out)

@@ -23,7 +23,7 @@ from feedloom.functions.coerce import user_id_int
 from feedloom.functions.keys import play_hash_key, with_dense_id, with_monotonic_id
 from feedloom.functions.time import calendar_parts, epoch_millis, epoch_seconds
 from feedloom.operators.events import distinct_events, has_user, is_play
-from feedloom.sources.feeds import read_feed
+from feedloom.sources.feeds import ACTIVITY_COLUMNS, read_feed
 
 FACT_COLUMNS = [
     "start_time",
@@ -159,13 +159,14 @@ def _play_columns(start_time: Column) -> list[Column]:
     ]
 
 
-def build_fact_lookup(log: DataFrame, songs: DataFrame, with_ids: bool = True) -> DataFrame:
+def build_fact_lookup(log: DataFrame, songs: DataFrame, with_ids: bool = True, with_event_key: bool = False) -> DataFrame:
     """Every play event, with at most one exactly matching song attached.
 
     The catalogue is reduced to one row per (title, artist name, duration) -- the lowest
     song id, then artist id -- before the left join, so the join can never multiply plays.
     ``with_ids=False`` leaves out ``songplay_id`` and so the ordered numbering pass, for
-    callers that only read the other columns.
+    callers that only read the other columns. ``with_event_key=True`` adds ``event_key``, a digest of the
+    event itself, which stays the same when a later catalogue gives the play another match.
     """
     plays = distinct_events(log).where(is_play())
     best = songs.groupBy("title", "artist_name", "duration").agg(
@@ -182,7 +183,8 @@ def build_fact_lookup(log: DataFrame, songs: DataFrame, with_ids: bool = True) -
         *_play_columns(epoch_millis("ts")),
         F.col("m.song_id").alias("song_id"),
         F.col("m.artist_id").alias("artist_id"),
-    ).select(*FACT_COLUMNS)
+        F.sha2(F.to_json(F.struct(*[plays[c] for c in ACTIVITY_COLUMNS])), 256).alias("event_key"),
+    ).select(*FACT_COLUMNS, *["event_key"] * with_event_key)
     if not with_ids:
         return fact
     return with_dense_id(fact, "songplay_id", _asc(FACT_COLUMNS)).select(
@@ -192,7 +194,7 @@ def build_fact_lookup(log: DataFrame, songs: DataFrame, with_ids: bool = True) -
 
 def build_fact_staged(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays matched on title and artist name; unmatched dropped; whole-row duplicates removed."""
-    plays = distinct_events(log).where(is_play())
+    plays = log.where(is_play())
     catalog = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
     joined = plays.join(
         catalog,
@@ -204,7 +206,7 @@ def build_fact_staged(log: DataFrame, songs: DataFrame) -> DataFrame:
         .select(*FACT_COLUMNS)
         .distinct()
     )
-    return with_dense_id(fact, "songplay_id", _asc(FACT_COLUMNS)).select(
+    return with_monotonic_id(fact, "songplay_id").select(
         "songplay_id", *FACT_COLUMNS
     )
 

@@ -1,7 +1,7 @@
 """Readers for raw landed files: JSON trees, CSV folders and per-pair price CSVs.
 
 Raw JSON is read with every field as text under its exact name and then typed, because a
-typed JSON read turns values it cannot parse (``"39"`` as int, ``1540919166796.0`` as bigint)
+typed JSON read turns values it cannot parse (``"39"`` as int, ``1704067200000.0`` as bigint)
 into nulls without a trace. CSV is read as text with doubled-quote escaping. Each reader adds
 the source file name, which later steps use for ordering and for pair names.
 """
@@ -91,25 +91,28 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     """Per-pair price CSVs, with or without a leading unnamed index column.
 
     Reading such files together as CSV shifts the values of one layout silently, so lines
-    are read as text: each file's header tells whether an index column comes first (a small
-    table of one row per file, broadcast back), and the fields are taken by position from
-    there. Returns src_file, idx (null without an index column) and the six bar fields.
+    are read as text: each file's header tells whether an index column comes first, and the
+    fields are taken by position from there. A file without a header line fails the read,
+    since its columns cannot be told apart. Returns src_file, idx (null without an index
+    column) and the six bar fields.
     """
     lines = spark.read.text(path).select(
-        F.col("value"), F.col("_metadata.file_name").alias("src_file")
+        F.col("value"),
+        F.col("_metadata.file_name").alias("src_file"),
+        F.col("_metadata.file_path").alias("file_path"),
     )
     fields = F.split(F.col("value"), ",")
     is_header = F.lower(F.trim(fields[0])).isin("time", "") | (
         F.lower(F.trim(fields[0])).startswith("unnamed")
     )
     is_header = is_header & F.exists(fields, lambda x: F.lower(F.trim(x)) == "time")
-    headers = lines.where(is_header).select(
-        "src_file",
-        F.when(F.lower(F.trim(fields[0])) == "time", F.lit(0)).otherwise(F.lit(1)).alias("offset"),
-    ).distinct()
+    first_field = F.when(F.lower(F.trim(fields[0])) == "time", F.lit(0)).otherwise(F.lit(1))
+    headers = lines.where(is_header).groupBy("file_path").agg(F.min(first_field).alias("header"))
     data = lines.where(~is_header & (F.trim(F.col("value")) != "")).join(
-        F.broadcast(headers), "src_file"
+        headers, "file_path", "left"
     )
+    missing = F.raise_error(F.concat(F.lit("price file without a header line: "), F.col("file_path")))
+    data = data.withColumn("offset", F.coalesce("header", missing.cast("int")))
     parts = F.split(F.col("value"), ",")
 
     def field(i: int):

@@ -193,17 +193,17 @@ def test_json_staged_through_path_list(spark, scratch_dir):
 
     from feedloom.sources.files import read_json_with_paths
 
-    folder = f"{scratch_dir}/log_data/2018/11"
+    folder = f"{scratch_dir}/log_data/2024/02"
     os.makedirs(folder)
     # Made-up activity lines: a number written as text, a float id, a missing field.
-    with open(f"{folder}/2018-11-01-events.json", "w") as f:
-        f.write('{"page": "NextSong", "ts": 1541105830796, "user": {"id": "39"}, "len": 200.5}\n')
-        f.write('{"page": "Home", "ts": 1541106106796.0, "user": {"id": ""}}\n')
+    with open(f"{folder}/2024-02-09-events.json", "w") as f:
+        f.write('{"page": "NextSong", "ts": 1707480000123, "user": {"id": "39"}, "len": 200.5}\n')
+        f.write('{"page": "Home", "ts": 1707480060456.0, "user": {"id": ""}}\n')
     cols = [("$.page", "page", T.StringType()), ("$.ts", "ts", T.LongType()),
             ("$.user.id", "userId", T.StringType()), ("$.len", "length", T.DoubleType())]
     rows = {r.page: r for r in read_json_with_paths(spark, f"{scratch_dir}/log_data", cols).collect()}
-    assert rows["NextSong"].ts == 1541105830796 and rows["NextSong"].userId == "39"
-    assert rows["Home"].ts == 1541106106796 and rows["Home"].length is None
+    assert rows["NextSong"].ts == 1707480000123 and rows["NextSong"].userId == "39"
+    assert rows["Home"].ts == 1707480060456 and rows["Home"].length is None
 
 
 def test_expected_result_checks(spark):
@@ -344,9 +344,9 @@ def test_hourly_windows_append_each_line_once(spark, sf_small, scratch_dir):
     cuts = [None, dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1), None]
     for after, before in zip(cuts[:-1], cuts[1:]):
         sl.run_hourly_load(spark, log, songs, out, fail_on_nulls=False, landed_after=after, landed_before=before)
-    appended = spark.read.parquet(f"{out}/songplays").count()
-    # Per-window dedup can only keep more rows than one dedup over everything (replays across windows).
-    assert appended >= ms.star_schema_hourly_load(spark, sf_small).count()
     one = f"{scratch_dir}/hourly_once"
     sl.run_hourly_load(spark, log, songs, one, fail_on_nulls=False)
     assert spark.read.parquet(f"{one}/songplays").count() == ms.star_schema_hourly_load(spark, sf_small).count()
+    for name in ("songplays", "users", "time", "songs", "artists"):
+        parts, whole = (spark.read.parquet(f"{folder}/{name}") for folder in (out, one))
+        assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty(), name
