@@ -29,7 +29,7 @@ from feedloom.session import ensure_checkpoint_dir
 
 CHUNKS, CHUNK = 8, 4
 PLACES = CHUNKS * CHUNK
-#: Rounds in which one more member of the largest group under a key meets those outside it.
+#: Rounds in which one more member of the first document's group under a key meets those outside it.
 INTRODUCTIONS = 3
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES = words.byte_codes(fold_case=True)
@@ -126,22 +126,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "sum_a", "sum_b"]
     sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"), F.min_by("least", "doc_id").alias("least"))
     entries = sets.select("doc", F.col("n_shingles").alias("n"), chunk_keys())
-    shared = entries.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("other")).where("pivot < other")
-    members = entries.join(shared.select("key", "pivot"), "key").checkpoint()
-
+    shared = entries.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("anchor"), F.max("doc").alias("last"))
+    shared = shared.where("anchor.doc < last").select("key", F.col("anchor.doc").alias("anchor"), F.col("anchor.n").alias("anchor_n"))
+    members = entries.join(shared, "key").checkpoint()
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").checkpoint()
-    near_size = F.expr(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-    pivot = [F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")]
-    members = members.withColumn("group", F.col("doc"))
-    pivots = members.where("doc = pivot").select("key", *pivot)
-    members = members.drop("pivot")
-    tried = links = used = None
+
+    def near_size_of(other: str) -> Column:
+        return F.expr(f"100 * least(n, {other}) >= {percent} * greatest(n, {other})")
+
+    outside = members
+    # First each document meets the first document of one of its keys only, the smallest of these.
+    first = F.min(F.struct(F.col("anchor").alias("other"), F.col("anchor_n").alias("other_n"), "n")).alias("first")
+    pairs = members.where("doc <> anchor").where(near_size_of("anchor_n")).groupBy("doc").agg(first).select("doc", "first.*")
+    tried = links = met = drawn = None
     groups = members.select(F.col("doc").alias("id"), F.col("doc").alias("label")).limit(0)
     most = 1  # documents to compare with all others under a key at once; grows, so that few rounds are needed
-    for turn in count(1):
-        pairs = members.join(pivots, "key").where("group <> pivot_group").where(near_size)
-        pairs = pairs.select(F.greatest("doc", "pivot").alias("src"), F.least("doc", "pivot").alias("dst")).distinct()
+
+    def in_groups(rows: DataFrame, *columns: str) -> DataFrame:
+        for c in columns:
+            rows = rows.join(groups.select(F.col("id").alias(c), F.col("label").alias("_label")), c, "left")
+            rows = rows.withColumn(f"{c}_group", F.coalesce("_label", c)).drop("_label")
+        return rows
+
+    for turn in count():
+        pairs = pairs.where(near_size_of("other_n")).select(F.greatest("doc", "other").alias("src"), F.least("doc", "other").alias("dst")).distinct()
         pairs = (pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
         if not pairs.isEmpty():
@@ -149,30 +158,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             links = new if links is None else links.unionByName(new)
             ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
             groups = connected_components(spark, ends, links).checkpoint()
-        # Keys under which documents of different groups still meet, and the largest group under each.
-        members = members.drop("group", "largest").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
-            "key", "doc", "n", F.coalesce("label", "doc").alias("group")
-        )
-        sizes = members.groupBy("key", "group").count().groupBy("key")
-        largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-        members = members.join(largest.where("groups > 1").drop("groups"), "key").checkpoint()
-        if members.isEmpty():
+        # Only documents that are not in the group of their key's first document are looked at further.
+        outside = in_groups(outside, "doc", "anchor").where("doc_group <> anchor_group").select(members.columns).checkpoint()
+        if outside.isEmpty():
             break
-        if turn <= INTRODUCTIONS:
-            # Most copies are close to some member of the largest group: another one of it meets all outside it.
-            drawn = F.min_by(F.struct("doc", "n", "group"), F.struct(F.xxhash64("doc", F.lit(turn)), "doc")).alias("p")
-            pivots = members.where("group = largest").groupBy("key").agg(drawn).select("key", "p.*").select("key", *pivot)
+        if turn == 0:
+            inside = in_groups(members.join(outside.select("key").distinct(), "key", "left_semi"), "doc", "anchor")
+            draws = [F.min_by(F.struct("doc", "n"), F.struct(F.xxhash64("doc", F.lit(i)), "doc")) for i in range(INTRODUCTIONS)]
+            drawn = inside.where("doc_group = anchor_group").groupBy("key").agg(F.array(*draws).alias("drawn")).checkpoint()
+        if turn < INTRODUCTIONS:
+            # Most copies are close to some member of that group: one more of it meets all outside it.
+            one = drawn.select("key", F.col("drawn")[turn]["doc"].alias("other"), F.col("drawn")[turn]["n"].alias("other_n"))
+            pairs = outside.join(one, "key")
             continue
-        # Whoever is still outside meets everybody; then no pair is left out.
-        rest = members.where("group <> largest")
-        rest = rest if used is None else rest.join(used, ["key", "doc"], "left_anti")
+        # Whoever is still outside meets everybody in another group; then no pair is left out.
+        rest = outside if met is None else outside.join(met, ["key", "doc"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("key").orderBy("doc"))
         most *= 8
-        pivots = rest.withColumn("rank", rank).where(F.col("rank") <= most).select("key", *pivot).checkpoint()
-        if pivots.isEmpty():
+        now = rest.withColumn("rank", rank).where(F.col("rank") <= most).select("key", "doc", "n").checkpoint()
+        if now.isEmpty():
             break
-        met = pivots.select("key", F.col("pivot").alias("doc"))
-        used = met if used is None else used.unionByName(met)
+        met = now.select("key", "doc") if met is None else met.unionByName(now.select("key", "doc"))
+        now = in_groups(now.withColumnsRenamed({"doc": "other", "n": "other_n"}), "other")
+        all_members = in_groups(members.join(now.select("key").distinct(), "key", "left_semi"), "doc")
+        pairs = all_members.join(now, "key").where("doc_group <> other_group")
 
     leads = sets.select(*same, "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
     leads = leads.select(*same, F.coalesce("label", "doc").alias("component_id"))
