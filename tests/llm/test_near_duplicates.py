@@ -42,6 +42,13 @@ def test_groups_equal_comparing_all_pairs(spark):
         assert sum(not r.kept for r in rows) > 30
 
 
+def test_blocks_do_not_change_groups(spark):
+    """A few documents or characters a task: crowded keys and large clusters are cut into many blocks."""
+    texts = edited_copies(random.Random(3)) + make_texts()
+    rows = near_duplicates(documents(spark, texts), block_rows=3, block_chars=2000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == brute_force(texts, 5, 80)
+
+
 def test_null_and_repeated_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)]
     docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in rows], DOCUMENT_SCHEMA)
