@@ -104,12 +104,29 @@ def shared_probability(grams: np.ndarray) -> np.ndarray:
     return chance[np.searchsorted(known, grams & np.uint64(2 ** (8 * (ORDER - 1)) - 1))]
 
 
-def fit_letters(texts: list[str], counts: np.ndarray) -> LetterModel:
-    """``texts``: distinct words. ``counts``: how often each occurs in ordinary and in toxic documents."""
-    data, begins = words.joined_bytes(texts)
-    grams, word = letter_grams(data, begins[:-1], np.diff(begins) - 1)
-    grams, which = np.unique(grams, return_inverse=True)
-    own = np.stack([np.bincount(which, counts[word, c], len(grams)) for c in (0, 1)])
+def count_letters(word_counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The letter sequences of the words, sorted, and how often each occurs in ordinary and in toxic documents.
+
+    ``word_counts``: distinct words with their counts, ``ordinary`` and ``toxic``. Only the sequences' sums leave Spark.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data, begins = words.joined_bytes(batch["word"].tolist())
+            grams, word = letter_grams(data, begins[:-1], np.diff(begins) - 1)
+            grams, which = np.unique(grams, return_inverse=True)
+            sums = {c: np.bincount(which, batch[c].to_numpy()[word], len(grams)).astype(np.int64) for c in ("ordinary", "toxic")}
+            yield pd.DataFrame({"gram": grams.view(np.int64), **sums})
+
+    grams = word_counts.mapInPandas(cut, "gram long, ordinary long, toxic long")
+    found = grams.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
+    order = np.argsort(found["gram"].to_numpy())
+    counts = np.stack([found[c].to_numpy(dtype=np.float64)[order] for c in ("ordinary", "toxic")])
+    return found["gram"].to_numpy(dtype=np.int64)[order].view(np.uint64), counts
+
+
+def fit_letters(grams: np.ndarray, own: np.ndarray) -> LetterModel:
+    """``grams`` and ``own``: what ``count_letters`` returns."""
     contexts, context = np.unique(grams >> np.uint64(8), return_inverse=True)
     shared, chance, left = shared_probability(grams), [], []
     for n in own:
@@ -156,10 +173,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> LetterModel | None:
     counts = (
         read.where("not for_scale").select("toxic", word).where("word <> ''").groupBy("word")
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
-    ).toPandas()
-    if not len(counts) or not counts["toxic"].any() or not counts["ordinary"].any():
+    )
+    grams, own = count_letters(counts)
+    if not own.any(axis=1).all():
         return None
-    model = fit_letters(counts["word"].tolist(), counts[["ordinary", "toxic"]].to_numpy(dtype=np.float64))
+    model = fit_letters(grams, own)
     table = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
