@@ -6,6 +6,8 @@ Epoch values in the feeds are milliseconds since 1970-01-01 UTC. The session zon
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,8 +46,12 @@ def weekday_name(c: str | Column) -> Column:
     return F.date_format(_col(c), "E")
 
 
-def calendar_parts(c: str | Column, hour_name: str = "hour") -> list[Column]:
-    """Hour, day of month, ISO-8601 week, month, calendar year and Sunday-0 weekday of a timestamp.
+def calendar_parts(
+    c: str | Column, hour_name: str = "hour", weekday: Callable[[Column], Column] = weekday_sunday0
+) -> list[Column]:
+    """Hour, day of month, ISO-8601 week, month, calendar year and weekday of a timestamp.
+
+    ``weekday`` gives the weekday's style: ``weekday_sunday0``, ``weekday_monday0`` or ``weekday_name``.
 
     The year is the calendar year, not the ISO week-year: 2024-12-30 is in ISO week 1 and
     calendar year 2024.
@@ -57,7 +63,7 @@ def calendar_parts(c: str | Column, hour_name: str = "hour") -> list[Column]:
         F.weekofyear(t).cast("int").alias("week"),
         F.month(t).cast("int").alias("month"),
         F.year(t).cast("int").alias("year"),
-        weekday_sunday0(t).alias("weekday"),
+        weekday(t).alias("weekday"),
     ]
 
 

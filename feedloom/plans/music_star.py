@@ -16,12 +16,14 @@ forced to broadcast (it grows with the data), and skewed play keys are split by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.coerce import user_id_int
 from feedloom.functions.keys import play_hash_key, with_dense_id, with_monotonic_id
-from feedloom.functions.time import calendar_parts, epoch_millis, epoch_seconds
+from feedloom.functions.time import calendar_parts, epoch_millis, epoch_seconds, weekday_sunday0
 from feedloom.operators.events import distinct_events, has_user, is_play
 from feedloom.sources.feeds import ACTIVITY_COLUMNS, read_feed
 
@@ -118,13 +120,15 @@ def build_dim_users_levels(log: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_time(times: DataFrame, column: str = "start_time") -> DataFrame:
-    """One calendar row per distinct timestamp of ``column``."""
+def build_dim_time(
+    times: DataFrame, column: str = "start_time", weekday: Callable[[Column], Column] = weekday_sunday0
+) -> DataFrame:
+    """One calendar row per distinct timestamp of ``column``; ``weekday`` is the style of its weekday."""
     return (
         times.where(F.col(column).isNotNull())
         .select(column)
         .distinct()
-        .select(column, *calendar_parts(column))
+        .select(column, *calendar_parts(column, weekday=weekday))
     )
 
 
@@ -346,19 +350,17 @@ def plays_in_session(spark: SparkSession, base_dir: str, session_id: int | None
     """Plays of one session from the lookup-load fact.
 
     Without a session id, the session of the earliest play is used (smallest start time,
-    then smallest session id); it is found as a one-row aggregate joined back, not collected.
+    then smallest session id). Only that session's events are matched with songs.
     """
-    fact = build_fact_lookup(
-        read_feed(spark, base_dir, "activity_log"), read_feed(spark, base_dir, "song_records"),
-        with_ids=False,
-    )
-    cols = ["start_time", "user_id", "song_id", "artist_id", "location"]
+    log = read_feed(spark, base_dir, "activity_log")
     if session_id is not None:
-        return fact.where(F.col("session_id") == F.lit(session_id)).select(*cols)
-    first = fact.where(F.col("session_id").isNotNull()).agg(
-        F.min(F.struct("start_time", "session_id")).getField("session_id").alias("pick")
-    )
-    return fact.join(F.broadcast(first), fact["session_id"] == first["pick"]).select(*cols)
+        log = log.where(F.col("sessionId") == F.lit(session_id))
+    else:
+        known = log.where(is_play() & F.col("sessionId").isNotNull())
+        first = known.agg(F.min(F.struct(epoch_millis("ts"), "sessionId")).getField("sessionId").alias("sessionId"))
+        log = log.join(F.broadcast(first), "sessionId", "left_semi")
+    fact = build_fact_lookup(log, read_feed(spark, base_dir, "song_records"), with_ids=False)
+    return fact.select("start_time", "user_id", "song_id", "artist_id", "location")
 
 
 def user_by_id(spark: SparkSession, base_dir: str, user_id: int | None = None) -> DataFrame:
@@ -367,15 +369,15 @@ def user_by_id(spark: SparkSession, base_dir: str, user_id: int | None = None) -
     Without a user id, the user with the most play events is used (ties: smallest id).
     """
     log = read_feed(spark, base_dir, "activity_log")
-    users = build_dim_users_current(log)
     cols = ["user_id", "first_name", "last_name", "gender"]
     if user_id is not None:
-        return users.where(F.col("user_id") == F.lit(user_id)).select(*cols)
+        return build_dim_users_current(log.where(user_id_int() == F.lit(user_id))).select(*cols)
     counts = user_plays(distinct_events(log)).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     pick = counts.agg(
         F.max(F.struct(F.col("n"), (-F.col("user_id")).alias("neg"))).alias("m")
     ).select((-F.col("m.neg")).cast("int").alias("pick"))
-    return users.join(F.broadcast(pick), users["user_id"] == pick["pick"]).select(*cols)
+    own = log.join(F.broadcast(pick), user_id_int() == pick["pick"], "left_semi")
+    return build_dim_users_current(own).select(*cols)
 
 
 # --------------------------------------------------------------------------------------------
