@@ -1,8 +1,9 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units of measure become typed placeholders, other
-words are compared in lower case without punctuation. Windows of template words are looked up among
-the windows of all benchmark items. Where successive windows match one item, the words behind the
+words are compared in lower case without punctuation. Windows of template words, and of the plain words
+behind them, are looked up among the windows of all benchmark items. From there a match goes on as long as the
+words or their placeholders are equal. Identical passages always count. In others the words behind the
 placeholders must correspond: wherever the item repeats a number or a name, so must the document.
 """
 
@@ -29,6 +30,8 @@ NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 #: Characters of benchmark text that go to every task at once; a larger benchmark is searched block by block.
 BLOCK_CHARS = 16_000_000
+#: Items of fewer words are too common to tell anything.
+LEAST_WORDS = 5
 
 _PUNCTUATION = words.SPACE.copy()
 _PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
@@ -61,58 +64,72 @@ class Template:
 
 
 class Items:
-    """Windows of benchmark items, sorted by hash."""
+    """Windows of benchmark items, of template words and of plain words, sorted by hash."""
 
     def __init__(self, ids: np.ndarray, texts: list[str | None], width: int) -> None:
         self.width, self.ids, self.template = width, ids, Template(texts)
         self.sizes = np.diff(self.template.bounds)
-        keys, at, item = [], [], np.repeat(np.arange(len(ids)), self.sizes)
-        for size in range(1, width + 1):  # an item shorter than a window is one shorter window
-            k, a = words.windows(self.template.words, self.template.bounds, size)
-            fits = self.sizes[item[a]] >= width if size == width else self.sizes[item[a]] == size
-            keys.append(k[fits])
-            at.append(a[fits])
-        self.by_size = []
-        for k, a in zip(keys, at):
-            order = np.argsort(k, kind="stable")
-            self.by_size.append((k[order], a[order]))
-        self.item = item
+        self.item = np.repeat(np.arange(len(ids)), self.sizes)
+        self.by_size = [
+            (size, kind, *self.sorted_windows(kind, size)) for size in range(1, width + 1) for kind in ("words", "plain")
+        ]
+
+    def sorted_windows(self, kind: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and first words; an item shorter than a window is one shorter window."""
+        keys, at = words.windows(getattr(self.template, kind), self.template.bounds, size)
+        sizes = self.sizes[self.item[at]]
+        fits = np.flatnonzero(sizes >= size if size == self.width else sizes == size)
+        order = fits[np.argsort(keys[fits], kind="stable")]
+        return keys[order], at[order]
 
     def matches(self, texts: list[str | None], least: int) -> Iterator[tuple]:
         """Text, item, first word, words matched, changed placeholders of each passage found in the texts."""
         found = Template(texts)
-        hits = []
-        for size, (keys, places) in enumerate(self.by_size, 1):
+        hits = [np.zeros((2, 0), dtype=np.int64)]
+        for size, kind, keys, places in self.by_size:
             if not len(keys):
                 continue
-            k, at = words.windows(found.words, found.bounds, size)
+            k, at = words.windows(getattr(found, kind), found.bounds, size)
             low = np.searchsorted(keys, k)
             hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == k)
             low, n = low[hit], np.searchsorted(keys, k[hit], side="right") - low[hit]
             which = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-            hits.append(np.stack([np.repeat(at[hit], n), places[which], np.full(len(which), size)]))
-        if not hits or not sum(h.shape[1] for h in hits):
-            return
-        at, place, size = np.concatenate(hits, axis=1)
-        doc = np.searchsorted(found.bounds, at, side="right") - 1
-        item = self.item[place]
+            hits.append(np.stack([np.repeat(at[hit], n), places[which]]))
+        at, place = np.concatenate(hits, axis=1)
+        doc, item = np.searchsorted(found.bounds, at, side="right") - 1, self.item[place]
         order = np.lexsort((at, at - place, item, doc))
-        at, place, size, doc, item = (x[order] for x in (at, place, size, doc, item))
+        at, place, doc, item = (x[order] for x in (at, place, doc, item))
         new = np.ones(len(at), dtype=bool)
         new[1:] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(at - place) != 0) | (np.diff(at) > 1)
-        runs = np.flatnonzero(new)
-        for begin, end in zip(runs, np.append(runs[1:], len(at))):
-            n = int(at[end - 1] + size[end - 1] - at[begin])
-            if n < min(least, self.sizes[item[begin]]):
+        reached = (-1, -1, 0, 0)
+        for i in np.flatnonzero(new):
+            text, number, shift = int(doc[i]), int(item[i]), int(at[i] - place[i])
+            if reached[:3] == (text, number, shift) and at[i] < reached[3]:
                 continue
-            here, there = slice(at[begin], at[begin] + n), slice(place[begin], place[begin] + n)
-            slots = found.words[here] <= UNIT
-            mine, theirs = found.plain[here][slots], self.template.plain[there][slots]
-            pairs = set(zip(mine.tolist(), theirs.tolist()))
-            if 2 * int(slots.sum()) > n or len(pairs) > min(len(set(mine.tolist())), len(set(theirs.tolist()))):
-                continue
-            text = int(doc[begin])
-            yield text, self.ids[item[begin]], int(at[begin] - found.bounds[text]), n, int((mine != theirs).sum())
+            begin, end = self.extent(found, text, number, shift, int(at[i]))
+            reached = (text, number, shift, end)
+            if end - begin >= min(least, self.sizes[number]):
+                for first, n, changed in self.passages(found, begin, end, shift):
+                    yield text, self.ids[number], first - int(found.bounds[text]), n, changed
+
+    def extent(self, found: Template, text: int, item: int, shift: int, at: int) -> tuple[int, int]:
+        """How far text and item agree, word by word, around a word where they do."""
+        low = max(int(found.bounds[text]), int(self.template.bounds[item]) + shift)
+        high = min(int(found.bounds[text + 1]), int(self.template.bounds[item + 1]) + shift)
+        here, there = slice(low, high), slice(low - shift, high - shift)
+        differ = np.flatnonzero((found.plain[here] != self.template.plain[there]) & (found.words[here] != self.template.words[there])) + low
+        k = int(np.searchsorted(differ, at))
+        return int(differ[k - 1]) + 1 if k else low, int(differ[k]) if k < len(differ) else high
+
+    def passages(self, found: Template, begin: int, end: int, shift: int) -> Iterator[tuple[int, int, int]]:
+        """First word, words and changed placeholders of what counts as a copy between two words of the texts."""
+        mine, theirs = found.plain[begin:end], self.template.plain[begin - shift : end - shift]
+        n, changed = end - begin, int((mine != theirs).sum())
+        slots = self.template.words[begin - shift : end - shift] <= UNIT
+        pairs = set(zip(mine[slots].tolist(), theirs[slots].tolist()))
+        one_to_one = len(pairs) <= min(len(set(mine[slots].tolist())), len(set(theirs[slots].tolist())))
+        if (not changed and n >= LEAST_WORDS) or (2 * int(slots.sum()) <= n and one_to_one):
+            yield begin, n, changed
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -122,7 +139,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     blocks = int(chars // BLOCK_CHARS) + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        rows = [r for r in rows if len(r.text.split()) >= 5]
+        rows = [r for r in rows if len(r.text.split()) >= LEAST_WORDS]
         yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
 
 
@@ -140,7 +157,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13,
     """Passages of at least ``least`` successive words that documents share with a benchmark item.
 
     An item of fewer words must occur whole, and one of fewer than five is not searched for. At least half of a
-    passage must be words, not placeholders. Returns a row for each passage: ``doc_id``, ``item_id``,
+    passage must be words, not placeholders, unless it is identical. Returns a row for each passage: ``doc_id``, ``item_id``,
     ``first_word``, ``n_words`` and ``n_changed`` (placeholders that stand for something else than in the item).
     Rows with a null text or item give none; equal rows of either table give equal results.
     """

@@ -37,6 +37,14 @@ def test_copies_and_changed_questions_are_found(spark):
     assert found(spark, texts) == {(0, 1, 0), (1, 1, 5), (3, 2, 6), (4, 3, 0)}
 
 
+def test_identical_questions_are_found_anywhere_in_a_sentence_and_if_mostly_numbers(spark):
+    # Questions made up for the test.
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "What is 12 + 35 + 48 + 60?")], "item_id long, text string")
+    texts = ["quiz What is the capital of France? yes", "so What is 12 + 35 + 48 + 60? well", "What is 13 + 35 + 48 + 60?"]
+    rows = find_benchmark_items(documents(spark, texts), items).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1, 6, 0), (1, 2, 1, 6, 0)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCUMENT_SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs, items).count() == 0
