@@ -109,7 +109,7 @@ class Items:
             begin, end = self.extent(found, text, number, shift, int(at[i]))
             reached = (text, number, shift, end)
             if end - begin >= min(least, self.sizes[number]):
-                for first, n, changed in self.passages(found, begin, end, shift):
+                for first, n, changed in self.passages(found, begin, end, shift, min(least, self.sizes[number])):
                     yield text, self.ids[number], first - int(found.bounds[text]), n, changed
 
     def extent(self, found: Template, text: int, item: int, shift: int, at: int) -> tuple[int, int]:
@@ -121,15 +121,23 @@ class Items:
         k = int(np.searchsorted(differ, at))
         return int(differ[k - 1]) + 1 if k else low, int(differ[k]) if k < len(differ) else high
 
-    def passages(self, found: Template, begin: int, end: int, shift: int) -> Iterator[tuple[int, int, int]]:
-        """First word, words and changed placeholders of what counts as a copy between two words of the texts."""
+    def passages(self, found: Template, begin: int, end: int, shift: int, least: int) -> Iterator[tuple[int, int, int]]:
+        """First word, words and changed placeholders of what counts as a copy between two words of the texts.
+
+        Each value of the item must stand for one value of the text; two values may become equal. Where this
+        fails, or too few words are left beside the placeholders, the unchanged stretches still count.
+        """
         mine, theirs = found.plain[begin:end], self.template.plain[begin - shift : end - shift]
-        n, changed = end - begin, int((mine != theirs).sum())
+        changed = np.flatnonzero(mine != theirs)
         slots = self.template.words[begin - shift : end - shift] <= UNIT
         pairs = set(zip(mine[slots].tolist(), theirs[slots].tolist()))
-        one_to_one = len(pairs) <= min(len(set(mine[slots].tolist())), len(set(theirs[slots].tolist())))
-        if (not changed and n >= LEAST_WORDS) or (2 * int(slots.sum()) <= n and one_to_one):
-            yield begin, n, changed
+        if 2 * int(slots.sum()) <= end - begin and len(pairs) == len({item for _, item in pairs}):
+            yield begin, end - begin, len(changed)
+            return
+        edges = np.concatenate([[-1], changed, [end - begin]])
+        for before, n in zip(edges[:-1], np.diff(edges) - 1):
+            if n >= max(least, LEAST_WORDS):
+                yield begin + int(before) + 1, int(n), 0
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:

@@ -45,6 +45,15 @@ def test_identical_questions_are_found_anywhere_in_a_sentence_and_if_mostly_numb
     assert sorted(map(tuple, rows)) == [(0, 1, 1, 6, 0), (1, 2, 1, 6, 0)]
 
 
+def test_values_may_become_equal_and_unchanged_stretches_count(spark):
+    # The second text is a copy in which one of two equal numbers was changed.
+    long = "the shop sold 40 red lamps on the first day and then it sold many more of them until only 40 were left"
+    texts = [ITEMS[0][1].replace("12", "7").replace("5", "7"), long.replace("only 40", "only 41")]
+    items = spark.createDataFrame([ITEMS[0], (7, long)], "item_id long, text string")
+    rows = find_benchmark_items(documents(spark, texts), items).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 0, 22, 2), (1, 7, 0, 20, 0)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCUMENT_SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs, items).count() == 0
