@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. Words that
 can reveal it as well. How strongly is estimated from the corpus: the information that a word gives on
 a value (their pointwise mutual information) as a share of the information in the value itself. A word
 that only ever occurs beside one value reveals it fully. Words above one threshold are generalised,
-above a second one removed.
+above a second one removed, wherever they occur.
 
 All steps are DataFrame functions; no Python code runs on the executors.
 """
@@ -33,6 +33,8 @@ REACH = 60
 SURROUNDINGS = 2
 GENERALISE, REMOVE = 0.7, 0.9
 
+#: A word anywhere in a text.
+_ANY_WORD = r"\p{L}[\p{L}\p{M}'-]+"
 _WORD = r"^\p{P}*(\p{L}[\p{L}\p{M}'-]+)\p{P}*$"
 
 
@@ -107,22 +109,42 @@ def revealing_terms(docs: DataFrame, values: DataFrame, beside: DataFrame) -> Da
     return known.select("value", "term", F.least(share, F.lit(1.0)).alias("share")).where(F.col("share") >= GENERALISE)
 
 
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row for each place where one of the terms stands: ``doc_id``, ``start``, ``end`` and the term's ``share``."""
+    held = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_ANY_WORD), F.lit(0)))).alias("term"))
+    held = held.join(terms, "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("shares"))
+    texts = docs.join(held, "doc_id").select(
+        "doc_id", "shares", F.regexp_extract_all("text", F.lit(_ANY_WORD), F.lit(0)).alias("word"), F.split("text", _ANY_WORD, -1).alias("gap")
+    )
+    share = F.transform("word", lambda w: F.col("shares")[F.lower(w)])
+    size = F.transform("word", F.length)
+    step = F.zip_with(F.transform("gap", F.length), size, lambda gap, n: gap + F.coalesce(n, F.lit(0)))
+    each = texts.select("doc_id", F.posexplode(F.arrays_zip(share.alias("share"), size.alias("size"), step.alias("step"))).alias("n", "w"))
+    so_far = Window.partitionBy("doc_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    each = each.select("doc_id", "w.share", "w.size", F.sum("w.step").over(so_far).alias("end")).where("share is not null")
+    return each.select("doc_id", (F.col("end") - F.col("size")).alias("start"), "end", "share")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every document that holds personal data or words that reveal it.
 
     A span has ``kind`` (place in ``KINDS``; ``TERM`` for a revealing word), ``start`` and ``end`` (code points, end
-    exclusive) and ``removed`` (false for words that are only generalised); spans are ordered by these. Null
+    exclusive) and ``removed`` (false for words that are only generalised); spans are ordered by these. A revealing
+    word inside a value has no span of its own. Null
     and empty texts hold none. Repeated ids count as one document; a null id is ``NO_ID`` here.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = one_row_per_id(docs)
     values = find_values(docs).checkpoint()
     beside = words_beside(values).checkpoint()
-    terms = beside.join(revealing_terms(docs, values, beside), ["value", "term"])
-    terms = terms.groupBy("doc_id", "start", "end").agg((F.max("share") >= REMOVE).alias("removed"))
+    terms = revealing_terms(docs, values, beside).groupBy("term").agg(F.max("share").alias("share")).checkpoint()
+    terms = occurrences(docs, terms).withColumn("removed", F.col("share") >= REMOVE)
     spans = values.select("doc_id", "kind", "start", "end", F.lit(True).alias("removed")).unionByName(
         terms.select("doc_id", F.lit(TERM).alias("kind"), "start", "end", "removed")
     )
+    earlier = Window.partitionBy("doc_id").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    value_end = F.coalesce(F.max(F.when(F.col("kind") < TERM, F.col("end"))).over(earlier), F.lit(0))
+    spans = spans.withColumn("value_end", value_end).where((F.col("kind") < TERM) | (F.col("value_end") <= F.col("start")))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "removed"))).alias("spans"))
 
 

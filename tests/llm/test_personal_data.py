@@ -51,6 +51,15 @@ def test_words_that_occur_with_one_value_only_are_taken_out(spark):
     assert all(rows[i] == texts[i] for i in range(200)) and rows[209] is None and rows[210] == ""
 
 
+def test_revealing_words_are_taken_out_of_all_texts(spark):
+    # Names and addresses made up for the test.
+    texts = [f"{'the house and ' * 40}{i} Zebulon, zebulon@example.org wrote {i}" for i in range(4)]
+    far = "é😀 the (Zebulon) house " + "and the house " * 20 + "of ZEBULON/the"
+    rows = {r.doc_id: r.text for r in sanitise(documents(spark, [*texts, far])).collect()}
+    assert rows[4] == far.replace("Zebulon", "[word]").replace("ZEBULON", "[word]")
+    assert all(rows[i].endswith(f"{i} [word], [email]  {i}") for i in range(4))
+
+
 def test_overlapping_values_and_empty_table(spark):
     docs = documents(spark, ["a 1.2.3.4@example.org b 1.2.3.4, c"])
     assert sanitise(docs).first().text == "a [email] b [ip], c"
