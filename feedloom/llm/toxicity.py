@@ -139,13 +139,17 @@ def fit_letters(grams: np.ndarray, own: np.ndarray) -> LetterModel:
     return LetterModel(grams, values[0], contexts, values[1])
 
 
-def fit_scale(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic slope and shift by Newton's method, with a weak pull to a slope of 1."""
+def fit_scale(evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[float, float]:
+    """Logistic slope and shift by Newton's method, with a weak pull to a slope of 1.
+
+    ``stands_for``: how many labelled documents each row represents; only the ratios matter.
+    """
+    share = stands_for / stands_for.mean()
     x, weights = np.stack([scaled(evidence), np.ones(len(evidence))]), np.array([1.0, -1.0])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-        slope = x @ (chance - toxic) + 0.1 * (weights - [1.0, -1.0])
-        bend = (x * (chance * (1 - chance))) @ x.T + 0.1 * np.eye(2)
+        slope = x @ (share * (chance - toxic)) + 0.1 * (weights - [1.0, -1.0])
+        bend = (x * (share * chance * (1 - chance))) @ x.T + 0.1 * np.eye(2)
         weights = weights - np.clip(np.linalg.solve(bend, slope), -2, 2)
     return float(weights[0]), float(weights[1])
 
@@ -158,7 +162,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> LetterModel | None:
     """Learn from labelled documents (``labels``: ``doc_id`` and ``toxic``, 0 or 1).
 
     At most ``FIT_DOCUMENTS`` + ``SCALE_DOCUMENTS`` of each class are read, drawn by a hash of the id, so
-    what is sent to all tasks has a fixed bound. Without documents of both classes there is no model.
+    what is sent to all tasks has a fixed bound. The scale weighs both classes by their numbers among all labels.
+    Without documents of both classes there is no model.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(1)))
@@ -187,7 +192,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> LetterModel | None:
     measured = read.where("for_scale").select("toxic", evidence("text").alias("evidence")).toPandas()
     if measured["toxic"].nunique() < 2:
         return model
-    slope, shift = fit_scale(measured["evidence"].to_numpy(), measured["toxic"].to_numpy())
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    stands_for = measured["toxic"].map({c: n / min(n, most) for c, n in labelled.items()})
+    slope, shift = fit_scale(measured["evidence"].to_numpy(), measured["toxic"].to_numpy(), stands_for.to_numpy())
     return model._replace(slope=slope, shift=shift)
 
 

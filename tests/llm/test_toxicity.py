@@ -4,6 +4,7 @@ import random
 
 from corpus import DOCUMENT_SCHEMA, documents, words
 
+from feedloom.llm import toxicity
 from feedloom.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
 
 LABELS = "doc_id long, toxic int"
@@ -33,6 +34,15 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_scores_keep_the_ratio_of_all_labels_when_few_are_read(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_DOCUMENTS", 10)
+    monkeypatch.setattr(toxicity, "SCALE_DOCUMENTS", 10)
+    docs = documents(spark, ["the same words in every text"] * 400)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], LABELS)
+    score = toxicity_score(spark, fit_toxicity(docs, labels))
+    assert 0.05 < docs.select(score("text").alias("score")).first().score < 0.15
+
+
 def test_clean_null_and_empty_texts_stay(spark):
     rows = labelled_texts(random.Random(2), 90)
     texts = [text for text, _ in rows] + [None, "", " \n", "é世 42"]
