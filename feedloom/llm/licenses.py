@@ -93,10 +93,15 @@ class NoticeFinder:
                     known.append([begin, begin + length + 2 * errors])
         found = []
         for i, places in areas.items():
-            pattern, length, _, label = self.patterns[i]
-            for begin, end in places:
-                for m in pattern.finditer(text, begin, min(end, len(text))):
+            pattern, length, most, label = self.patterns[i]
+            areas_left = [(begin, min(end, len(text))) for begin, end in places]
+            while areas_left:
+                begin, end = areas_left.pop()
+                # The best match of an area comes first, so others may lie on either side of it.
+                m = pattern.search(text, begin, end) if end - begin >= length - most else None
+                if m:
                     found.append((sum(m.fuzzy_counts), -length, m.start(), m.end(), label))
+                    areas_left += [(begin, m.start()), (m.end(), end)]
         kept: list[tuple[int, int, int, int, str]] = []
         for errors, length, begin, end, label in sorted(found):
             if all(end <= b or begin >= e for b, e, *_ in kept):

@@ -4,7 +4,7 @@ import re
 
 from corpus import DOCUMENT_SCHEMA, documents, make_texts
 
-from feedloom.llm.licenses import NOTICES, PHRASES, scan_licenses
+from feedloom.llm.licenses import NOTICES, PHRASES, notice_finder, scan_licenses
 
 NOTICE_TEXTS = [
     "Code. Released under the MIT License.",
@@ -37,5 +37,11 @@ def test_notices_are_found_with_errors(spark):
         assert row.labels == [list(NOTICES.values())[row.doc_id]] and row.errors == [1]
 
 
+def test_a_misspelt_notice_before_a_correct_one_is_found():
+    for notice, label in NOTICES.items():
+        found = notice_finder().fuzzy(f"{notice.replace('e', '', 1)} {notice}")
+        assert [(errors, name) for _, _, errors, _, name in found] == [(1, label), (0, label)]
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], DOCUMENT_SCHEMA)).count() == 0
