@@ -10,6 +10,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedloom.streaming.incremental import path_exists
+
+#: The partition column of tables that runs fill, each its own partition.
+RUN = "run"
 
 
 def landed_between(
@@ -42,3 +48,22 @@ def load_dimension(spark: SparkSession, rows: DataFrame | str, path: str, trunca
     rows = spark.sql(rows) if isinstance(rows, str) else rows
     rows.write.mode("overwrite" if truncate else "append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_run(rows: DataFrame, path: str, run: str) -> DataFrame:
+    """Make ``rows`` all that ``run`` holds in a table, and return the whole table with its column ``run``.
+
+    The run's partition is replaced as a whole, so repeating a run adds nothing and leaves other runs alone.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/{RUN}={run}")
+    return other_runs(rows.sparkSession, path, rows.schema)
+
+
+def other_runs(spark: SparkSession, path: str, schema: T.StructType | str, run: str | None = None) -> DataFrame:
+    """Rows that runs have written, except those of ``run``. The table may not exist yet."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    schema = T.StructType([*fields, T.StructField(RUN, T.StringType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(path)
+    return table if run is None else table.where(F.col(RUN) != run)

@@ -55,7 +55,12 @@ def insert_ignore(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 
     Keys are compared null-safely; ``new`` should already hold one row per key.
     """
-    return stored.unionByName(new.join(stored, _null_safe(new, stored, key), "left_anti"))
+    return stored.unionByName(unseen_rows(new, stored, key))
+
+
+def unseen_rows(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows whose key is not stored yet; nulls equal each other."""
+    return new.join(stored, _null_safe(new, stored, key), "left_anti")
 
 
 def upsert_columns(
@@ -67,21 +72,20 @@ def upsert_columns(
 ) -> DataFrame:
     """Upsert on ``key``: ``update`` columns take the latest value, all others keep the first.
 
-    ``order`` names a column that orders versions of a row (for example the event time);
-    stored and new rows are merged by one aggregation per key: ``min`` over a struct led by
-    the order for the kept columns and ``max`` for the updated ones, so a late-arriving
-    older row can neither overwrite the kept values nor roll back the updated ones.
+    ``order`` names a column that orders versions of a row (for example the event time). The result holds it twice:
+    ``order`` of the updated values, and ``first_<order>`` of the kept ones. Store both, and rows may be merged in any
+    order and number of steps: an older row that comes late replaces kept values only if it is older than all before it,
+    and never rolls back updated ones. Rows without ``first_<order>`` are single versions. Both sides are merged by one
+    aggregation per key.
     """
-    key, update = list(key), list(update)
-    kept = [c for c in stored.columns if c not in key and c not in update and c != order]
-    both = stored.unionByName(new)
-    merged = both.groupBy(*key).agg(
-        F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in kept])).alias("_first"),
-        F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in update])).alias("_last"),
+    key, update, first = list(key), list(update), f"first_{order}"
+    names = [c for c in stored.columns if c != first]
+    kept = [c for c in names if c not in key and c not in update and c != order]
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return rows if first in rows.columns else rows.withColumn(first, F.col(order))
+
+    merged = versions(stored).unionByName(versions(new)).groupBy(*key).agg(
+        F.min(F.struct(first, *kept)).alias("_first"), F.max(F.struct(order, *update)).alias("_last")
     )
-    return merged.select(
-        *key,
-        *[F.col("_first." + c).alias(c) for c in kept],
-        *[F.col("_last." + c).alias(c) for c in update],
-        F.col("_last._o").alias(order),
-    ).select(*stored.columns)
+    return merged.select(*key, "_first.*", "_last.*").select(*names, first)

@@ -7,11 +7,17 @@ import pytest
 from feedloom.plans import checks as qc
 from feedloom.plans import crypto_listings as cl
 from feedloom.plans import crypto_prices as cp
+from feedloom.plans import erasure
+from feedloom.plans import feed_delivery as fd
 from feedloom.plans import keyed_tables as kt
 from feedloom.plans import music_analytics as ma
+from feedloom.plans import music_audience as mu
 from feedloom.plans import music_identity as mi
 from feedloom.plans import music_star as ms
+from feedloom.plans import play_repairs, post_reactions
 from feedloom.plans import social_posts as sp
+from feedloom.plans import star_loads as sl
+from feedloom.plans import star_runs as sr
 
 from oracle import assert_same, duckdb_over
 
@@ -25,6 +31,14 @@ CASES = [
     (ms.star_schema_lookup_load, ms.LOOKUP_FACT_SQL),
     (ms.star_schema_staged_load, ms.STAGED_FACT_SQL),
     (ms.star_schema_hourly_load, ms.HOURLY_FACT_SQL),
+    (sr.star_schema_window_backfill, sr.STAR_SCHEMA_WINDOW_BACKFILL_SQL),
+    (fd.activity_feed_delivery, fd.ACTIVITY_FEED_DELIVERY_SQL),
+    (erasure.closed_account_erasure, erasure.CLOSED_ACCOUNT_ERASURE_SQL),
+    (mu.peak_concurrent_listeners, mu.PEAK_CONCURRENT_LISTENERS_SQL),
+    (mu.paid_subscriber_movement, mu.PAID_SUBSCRIBER_MOVEMENT_SQL),
+    (mu.similar_songs_by_listeners, mu.SIMILAR_SONGS_BY_LISTENERS_SQL),
+    (play_repairs.unmatched_play_repairs, play_repairs.UNMATCHED_PLAY_REPAIRS_SQL),
+    (post_reactions.post_price_reaction, post_reactions.POST_PRICE_REACTION_SQL),
     (ms.plays_in_session, ms.PLAYS_IN_SESSION_SQL),
     (ms.user_by_id, ms.USER_BY_ID_SQL),
     (ma.daily_listening_summary, ma.DAILY_LISTENING_SUMMARY_SQL),
@@ -101,3 +115,11 @@ def test_lake_fact_matches_sql_and_has_distinct_ids(spark, dataset):
     fact = ms_.star_schema_lake_load(spark, base)
     assert fact.count() == fact.select("songplay_id").distinct().count()
     assert_same(fact.drop("songplay_id"), con, ms_.LAKE_FACT_SQL)
+
+
+def test_lake_tables_match_sql(spark, dataset):
+    base, con = dataset
+    rows = sl.star_schema_lake_load_tables(spark, base)
+    plays = rows.where("table_name = 'songplays'")
+    assert plays.count() == plays.select("songplay_id").distinct().count()
+    assert_same(rows.drop("songplay_id"), con, sl.LAKE_TABLES_SQL)
