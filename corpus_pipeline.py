@@ -41,9 +41,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of each text, and whether decoding them gives the text back."""
-    encode, decode = encoder(spark, default_vocabulary())
-    ids = docs.select("doc_id", "lang", "source", "text", encode("text").alias("ids"))
-    exact = decode("ids") == F.coalesce("text", F.lit(""))
+    encode = encoder(spark, default_vocabulary())
+    ids = docs.select("doc_id", "lang", "source", "text", encode("text").alias("e")).select("*", "e.*")
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("decodes_exactly"))
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs within which pieces lie: a word with one blank before it, or white space.
 RUNS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-#: Runs and pieces whose ids a task remembers, and the longest that it remembers.
+#: Runs and pieces whose ids a task remembers, twice as many at most, and the longest that it remembers.
 REMEMBERED, LONGEST = 200_000, 40
+#: Pairs of tokens for which a task remembers whether they can stand side by side.
+PAIRS = 500_000
 
 
 class BytePairs:
@@ -56,8 +59,9 @@ class BytePairs:
                 self.matches.add_word(text.decode("latin-1"), (token, len(text)))
         self.matches.make_automaton()
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens leaves exactly these two.
@@ -65,7 +69,7 @@ class BytePairs:
         Takes back the merges of both, latest first. If at some moment the tokens then on either side of
         the border had a merge that was due before the one taken back, merging would have joined them.
         """
-        pair, due = (left, right), float("inf")
+        pair, due = left << 32 | right, float("inf")
         if (answer := self.follows.get(pair)) is None:
             answer = True
             while True:
@@ -80,56 +84,74 @@ class BytePairs:
                     right = self.halves[right][0]
                 else:
                     break
-            if len(self.follows) > REMEMBERED:
+            if len(self.follows) > PAIRS:
                 self.follows.clear()
             self.follows[pair] = answer
         return answer
 
     def encode_piece(self, piece: str) -> list[int]:
         text = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
-        for end, match in self.matches.iter(text):
-            if last[end + 1] is None:
-                begin = end + 1 - match[1]
-                if begin == 0 or (last[begin] and self.can_follow(last[begin][0], match[0])):
-                    last[end + 1] = match
+        follows = self.follows
+        last: list[int | None] = [None] * (len(text) + 1)
+        sizes = [0] * (len(text) + 1)
+        for end, (token, size) in self.matches.iter(text):
+            end += 1
+            if last[end] is None:
+                if size < end:
+                    before = last[end - size]
+                    if before is None:
+                        continue
+                    fits = follows.get(before << 32 | token)
+                    if not (self.can_follow(before, token) if fits is None else fits):
+                        continue
+                last[end], sizes[end] = token, size
         out, at = [], len(text)
         while at:
-            token, size = last[at]
-            out.append(token)
-            at -= size
+            out.append(last[at])
+            at -= sizes[at]
         return out[::-1]
 
+    def remembered(self, text: str) -> list[int] | None:
+        """Ids kept from the last generation of texts; they move on to the present one."""
+        ids = self.older.get(text)
+        return None if ids is None else self.remember(text, ids)
+
     def remember(self, text: str, ids: list[int]) -> list[int]:
         if len(text) <= LONGEST:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+            if len(self.known) >= REMEMBERED:
+                self.older, self.known = self.known, {}
             self.known[text] = ids
         return ids
 
     def encode_run(self, run: str) -> list[int]:
+        if (ids := self.remembered(run)) is not None:
+            return ids
         pieces = PIECES.findall(run)
+        if len(pieces) == 1:
+            return self.remember(run, self.encode_piece(run))
         out: list[int] = []
         for piece in pieces:
-            ids = self.known.get(piece)
+            ids = self.known.get(piece) or self.remembered(piece)
             out += self.remember(piece, self.encode_piece(piece)) if ids is None else ids
-        return out if len(pieces) == 1 else self.remember(run, out)
+        return self.remember(run, out)
 
     def encode(self, text: str | None) -> list[int]:
         out: list[int] = []
-        known = self.known
         for part in self.split.split(text or "") if self.split else [text or ""]:
             if part in self.special:
                 out.append(self.special[part])
                 continue
+            known = self.known
             for run in RUNS.findall(part):
                 ids = known.get(run)
-                out += self.encode_run(run) if ids is None else ids
+                if ids is None:
+                    ids = self.encode_run(run)
+                    known = self.known
+                out += ids
         return out
 
     def decode(self, ids) -> str:
-        texts = self.texts
-        return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(1)
@@ -138,27 +160,28 @@ def byte_pairs(source: str) -> BytePairs:
     return BytePairs(source)
 
 
-def encoder(spark: SparkSession, vocabulary: str) -> tuple[Column, Column]:
-    """Two functions of a column: text to token ids, and token ids to text.
+def encoder(spark: SparkSession, vocabulary: str) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct: token ``ids``, and ``decoded``, the text that these stand for.
 
     ``vocabulary`` is the path of a byte-level tokenizer file; it is read once, on the driver. A null text
     encodes as the empty one does, to no ids.
     """
     source = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = byte_pairs(source.value)
         for batch in texts:
-            yield pd.Series([model.encode(t) for t in batch], dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = byte_pairs(source.value)
-        for batch in ids:
-            yield pd.Series([model.decode(np.asarray(i).tolist()) for i in batch], dtype=object)
+            flat, ends, decoded = array("i"), array("i", [0]), []
+            for text in batch:
+                ids = model.encode(text.as_py())
+                flat.extend(ids)
+                ends.append(len(flat))
+                decoded.append(model.decode(ids))
+            ids = pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(flat)))
+            yield pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
-    return encode, decode
+    return encode
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -166,8 +189,8 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
     Each row is handled by itself: repeated rows and ids give repeated results, a null id stays null.
     """
-    encode, decode = encoder(docs.sparkSession, vocabulary or default_vocabulary())
-    return docs.select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
+    encode = encoder(docs.sparkSession, vocabulary or default_vocabulary())
+    return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
