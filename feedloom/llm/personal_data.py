@@ -33,9 +33,10 @@ REACH = 60
 SURROUNDINGS = 2
 GENERALISE, REMOVE = 0.7, 0.9
 
-#: A word anywhere in a text.
-_ANY_WORD = r"\p{L}[\p{L}\p{M}'-]+"
-_WORD = r"^\p{P}*(\p{L}[\p{L}\p{M}'-]+)\p{P}*$"
+#: A word: letters, with single apostrophes and hyphens between them but not around them.
+WORD = r"\p{L}[\p{L}\p{M}]*+(?:['-][\p{L}\p{M}]++)*+"
+#: Terms are first looked for by a hash of so many values, in blocks of so many words.
+HASHES, BLOCK_WORDS = 2**20, 1000
 
 
 def is_valid(kind: Column, value: Column) -> Column:
@@ -88,7 +89,7 @@ def words_beside(values: DataFrame) -> DataFrame:
     before = Window.partitionBy("doc_id", "kind", "n", "from").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     parts = parts.withColumn("at", F.col("from") + F.sum(F.length("part") + 1).over(before) - F.length("part") - 1)
     whole = ~(F.col("cut_first") & (F.col("place") == 0)) & ~(F.col("cut_last") & (F.col("place") == F.col("count") - 1))
-    word = F.regexp_extract("part", _WORD, 1)
+    word = F.regexp_extract("part", rf"^\p{{P}}*({WORD})\p{{P}}*$", 1)
     found = parts.where(whole).withColumn("word", word).where("length(word) > 2")
     start = F.col("at") + F.length(F.regexp_extract("part", r"^\p{P}*", 0))
     return found.select("doc_id", "value", "surroundings", F.lower("word").alias("term"), start.alias("start"), (start + F.length("word")).alias("end"))
@@ -96,7 +97,7 @@ def words_beside(values: DataFrame) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, values: DataFrame, beside: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``share``: how much of the value's information the term gives."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}'-]+")).alias("term")).where("term <> ''")
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term")).checkpoint()
     total = F.lit(float(counts.agg(F.sum("n_term")).first()[0] or 1))
     together = beside.groupBy("value", "term", "surroundings").count().groupBy("value", "term").agg(
@@ -109,20 +110,51 @@ def revealing_terms(docs: DataFrame, values: DataFrame, beside: DataFrame) -> Da
     return known.select("value", "term", F.least(share, F.lit(1.0)).alias("share")).where(F.col("share") >= GENERALISE)
 
 
+def hash_filter(terms: DataFrame) -> Column:
+    """One byte for each hash value: 1 where a term has it. Its size does not depend on the number of terms."""
+    place = F.pmod(F.xxhash64("term"), F.lit(HASHES))
+    bits = terms.select(F.floor(place / 64).alias("group"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
+    bits = bits.groupBy("group").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).collect()
+    held = bytearray(HASHES)
+    for group, word in bits:
+        for bit in range(64):
+            held[group * 64 + bit] = word >> bit & 1
+    return F.lit(held)
+
+
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """A row for each place where one of the terms stands: ``doc_id``, ``start``, ``end`` and the term's ``share``."""
-    held = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_ANY_WORD), F.lit(0)))).alias("term"))
-    held = held.join(terms, "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("shares"))
-    texts = docs.join(held, "doc_id").select(
-        "doc_id", "shares", F.regexp_extract_all("text", F.lit(_ANY_WORD), F.lit(0)).alias("word"), F.split("text", _ANY_WORD, -1).alias("gap")
+    """A row for each place where one of the terms stands: ``doc_id``, ``start``, ``end`` and the term's ``share``.
+
+    Words are tested against hashes of the terms while the texts are read, so only words that are likely terms leave
+    that step, and no text is moved. Long texts are cut into blocks of words, whose lengths then tell where each begins.
+    """
+    held = hash_filter(terms)
+
+    def likely(word: Column) -> Column:
+        return F.substring(held, (F.pmod(F.xxhash64(F.lower(word)), F.lit(HASHES)) + 1).cast("int"), 1) == F.lit(bytearray([1]))
+
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    texts = docs.where(F.exists(words, likely)).select("doc_id", words.alias("word"), F.split("text", WORD, -1).alias("gap"))
+    steps = F.zip_with("gap", "word", lambda gap, word: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(word), F.lit(0)).alias("size"), F.when(likely(word), F.lower(word)).alias("term")
+    ))
+    begins = F.sequence(F.lit(1), F.size("steps"), F.lit(BLOCK_WORDS))
+    blocks = texts.select("doc_id", steps.alias("steps")).select(
+        "doc_id", F.posexplode(F.transform(begins, lambda begin: F.slice("steps", begin, BLOCK_WORDS))).alias("n", "block")
     )
-    share = F.transform("word", lambda w: F.col("shares")[F.lower(w)])
-    size = F.transform("word", F.length)
-    step = F.zip_with(F.transform("gap", F.length), size, lambda gap, n: gap + F.coalesce(n, F.lit(0)))
-    each = texts.select("doc_id", F.posexplode(F.arrays_zip(share.alias("share"), size.alias("size"), step.alias("step"))).alias("n", "w"))
-    so_far = Window.partitionBy("doc_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    each = each.select("doc_id", "w.share", "w.size", F.sum("w.step").over(so_far).alias("end")).where("share is not null")
-    return each.select("doc_id", (F.col("end") - F.col("size")).alias("start"), "end", "share")
+    nothing = F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<struct<start:int,size:int,term:string>>").alias("found"))
+
+    def take(so_far: Column, step: Column) -> Column:
+        start = so_far["at"] + step["gap"]
+        hit = F.array(F.struct(start.alias("start"), step["size"].alias("size"), step["term"].alias("term")))
+        found = F.when(step["term"].isNull(), so_far["found"]).otherwise(F.concat(so_far["found"], hit))
+        return F.struct((start + step["size"]).alias("at"), found.alias("found"))
+
+    blocks = blocks.select("doc_id", "n", F.aggregate("block", nothing, take).alias("block")).select("doc_id", "n", "block.*")
+    before = F.sum("at").over(Window.partitionBy("doc_id").orderBy("n")) - F.col("at")
+    hits = blocks.withColumn("before", before).select("doc_id", "before", F.explode("found").alias("hit")).join(terms, F.col("hit.term") == F.col("term"))
+    start = F.col("before") + F.col("hit.start")
+    return hits.select("doc_id", start.alias("start"), (start + F.col("hit.size")).alias("end"), "share")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

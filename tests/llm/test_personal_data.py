@@ -58,6 +58,9 @@ def test_revealing_words_are_taken_out_of_all_texts(spark):
     rows = {r.doc_id: r.text for r in sanitise(documents(spark, [*texts, far])).collect()}
     assert rows[4] == far.replace("Zebulon", "[word]").replace("ZEBULON", "[word]")
     assert all(rows[i].endswith(f"{i} [word], [email]  {i}") for i in range(4))
+    quoted = "the 'Zebulon' and Zebulon-like, Zebulon's - house " + "and the house " * 1500 + "''Zebulon''"
+    rows = {r.doc_id: r.text for r in sanitise(documents(spark, [*texts, quoted])).collect()}
+    assert rows[4] == quoted.replace("'Zebulon'", "'[word]'")
 
 
 def test_overlapping_values_and_empty_table(spark):
