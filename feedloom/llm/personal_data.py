@@ -36,7 +36,7 @@ GENERALISE, REMOVE = 0.7, 0.9
 #: A word: letters, with single apostrophes and hyphens between them but not around them.
 WORD = r"\p{L}[\p{L}\p{M}]*+(?:['-][\p{L}\p{M}]++)*+"
 #: Terms are first looked for by a hash of so many values, in blocks of so many words.
-HASHES, BLOCK_WORDS = 2**20, 1000
+HASHES, BLOCK_WORDS = 2**19, 1000
 
 
 def is_valid(kind: Column, value: Column) -> Column:
@@ -111,15 +111,13 @@ def revealing_terms(docs: DataFrame, values: DataFrame, beside: DataFrame) -> Da
 
 
 def hash_filter(terms: DataFrame) -> Column:
-    """One byte for each hash value: 1 where a term has it. Its size does not depend on the number of terms."""
+    """One bit for each hash value, 64 to a number: 1 where a term has it. Its size does not depend on the number of terms."""
     place = F.pmod(F.xxhash64("term"), F.lit(HASHES))
-    bits = terms.select(F.floor(place / 64).alias("group"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
-    bits = bits.groupBy("group").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).collect()
-    held = bytearray(HASHES)
-    for group, word in bits:
-        for bit in range(64):
-            held[group * 64 + bit] = word >> bit & 1
-    return F.lit(held)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    held = terms.select(F.floor(place / 64).alias("group"), bit.alias("bits"))
+    empty = terms.sparkSession.range(HASHES // 64).select(F.col("id").alias("group"), F.lit(0).cast("long").alias("bits"))
+    groups = held.unionByName(empty).groupBy("group").agg(F.bit_or("bits").alias("bits"))
+    return groups.agg(F.sort_array(F.collect_list(F.struct("group", "bits")))["bits"].alias("held")).scalar()
 
 
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -128,13 +126,14 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     Words are tested against hashes of the terms while the texts are read, so only words that are likely terms leave
     that step, and no text is moved. Long texts are cut into blocks of words, whose lengths then tell where each begins.
     """
-    held = hash_filter(terms)
+    docs = docs.select("doc_id", "text", hash_filter(terms).alias("held"))
 
     def likely(word: Column) -> Column:
-        return F.substring(held, (F.pmod(F.xxhash64(F.lower(word)), F.lit(HASHES)) + 1).cast("int"), 1) == F.lit(bytearray([1]))
+        place = F.pmod(F.xxhash64(F.lower(word)), F.lit(HASHES))
+        return F.getbit(F.get("held", F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
 
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    texts = docs.where(F.exists(words, likely)).select("doc_id", words.alias("word"), F.split("text", WORD, -1).alias("gap"))
+    texts = docs.where(F.exists(words, likely)).select("doc_id", "held", words.alias("word"), F.split("text", WORD, -1).alias("gap"))
     steps = F.zip_with("gap", "word", lambda gap, word: F.struct(
         F.length(gap).alias("gap"), F.coalesce(F.length(word), F.lit(0)).alias("size"), F.when(likely(word), F.lower(word)).alias("term")
     ))
