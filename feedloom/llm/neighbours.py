@@ -53,10 +53,10 @@ class Tables(NamedTuple):
         cells = np.clip(np.floor(self.projections(vectors, True) - self.edges) + 1, 0, CELLS - 1).astype(np.int64)
         return cells @ CELLS ** np.arange(cells.shape[2])
 
-    def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, table and bucket of every visit."""
-        means = self.projections(vectors, False) * self.similarity
-        spread = np.sqrt(max(1 - self.similarity**2, 1e-6))
+    def visits(self, vectors: np.ndarray, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, table and bucket of every visit. ``similarity``: that each query's neighbours have at least."""
+        means = self.projections(vectors, False) * similarity[:, None, None]
+        spread = np.sqrt(np.maximum(1 - similarity**2, 1e-6))[:, None, None, None]
         below = normal_share((self.edges[..., None] + np.arange(CELLS - 1) - means[..., None]) / spread)
         edges = np.concatenate([np.zeros_like(below[..., :1]), below, np.ones_like(below[..., :1])], axis=-1)
         chances = np.diff(edges, axis=-1)
@@ -147,8 +147,8 @@ def nearest_neighbours(
         for batch in batches:
             for begin in range(0, len(batch), 200):
                 part = batch.iloc[begin : begin + 200]
-                query, table, bucket = shared.value.visits(matrix(part["vector"]))
-                yield part.iloc[query].assign(bucket=bucket * tables + table)
+                query, table, bucket = shared.value.visits(matrix(part["vector"]), part["similarity"].to_numpy())
+                yield part[["lead", "vector"]].iloc[query].assign(bucket=bucket * tables + table)
 
     def search(rows: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -158,29 +158,47 @@ def nearest_neighbours(
                 part = visits.iloc[begin : begin + 256]
                 scores = matrix(part["vector"]) @ stored.T
                 for query, row, at in zip(part["lead"], scores, best(scores, first, k + 1)):
-                    out.append((query, leads[at], row[at]))
-        return pd.DataFrame(out, columns=["query", "leads", "scores"])
+                    out.append((query, -row[at], first[at], leads[at]))
+        return pd.DataFrame(out, columns=["query", "less", "first", "lead"])
 
-    # A crowded bucket is cut into blocks, and so are its visitors; every block of one meets every block of the other.
     form = "lead long, first long, vector array<double>, bucket long"
-    placed = groups.select("lead", F.col("ids")[0].alias("first"), "vector").mapInPandas(place, form)
-    visits = asked.select("lead", "vector").mapInPandas(visit, "lead long, vector array<double>, bucket long")
-    crowd = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
-    crowd = crowd.join(visits.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "bucket")
-    crowd = crowd.checkpoint()
-
-    def blocked(side: DataFrame, own: str, other: str) -> DataFrame:
-        number = F.pmod(F.xxhash64("lead"), F.col(own)).cast("int").alias(own[:-1])
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])
-        return side.join(crowd, "bucket").select(*side.columns, number, every)
-
-    block = ["bucket", "row_block", "query_block"]
-    found = blocked(placed, "row_blocks", "query_blocks").groupBy(*block).cogroup(
-        blocked(visits, "query_blocks", "row_blocks").groupBy(*block)
-    ).applyInPandas(search, "query long, leads array<long>, scores array<double>")
-
-    each = found.select("query", F.explode(F.arrays_zip("leads", "scores")).alias("hit"))
-    each = each.groupBy("query", F.col("hit.leads").alias("lead")).agg(F.max("hit.scores").alias("score"))
+    placed = groups.select("lead", F.col("ids")[0].alias("first"), "vector").mapInPandas(place, form).checkpoint()
+    rows_in = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
+
+    def found_by(asked: DataFrame) -> DataFrame:
+        """``query`` and its best ``hits`` in the buckets that its ``similarity`` makes it visit."""
+        visits = asked.select("lead", "vector", "similarity").mapInPandas(visit, "lead long, vector array<double>, bucket long")
+        # A crowded bucket is cut into blocks, and so are its visitors; every block of one meets every block of the other.
+        crowd = visits.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
+        crowd = rows_in.join(crowd, "bucket").checkpoint()
+
+        def blocked(side: DataFrame, own: str, other: str) -> DataFrame:
+            number = F.pmod(F.xxhash64("lead"), F.col(own)).cast("int").alias(own[:-1])
+            every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])
+            return side.join(crowd, "bucket").select(*side.columns, number, every)
+
+        block = ["bucket", "row_block", "query_block"]
+        hits = blocked(placed, "row_blocks", "query_blocks").groupBy(*block).cogroup(
+            blocked(visits, "query_blocks", "row_blocks").groupBy(*block)
+        ).applyInPandas(search, "query long, less array<double>, first array<long>, lead array<long>")
+        hits = hits.select("query", F.arrays_zip("less", "first", "lead").alias("hits"), F.pmod(F.hash(F.col("lead")[0]), F.lit(16)).alias("part"))
+        return merged(merged(hits, "query", "part"), "query").checkpoint()
+
+    def merged(hits: DataFrame, *by: str) -> DataFrame:
+        """The best hits of each query. Every table may name the same vector once, so so many times as many are kept."""
+        every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits"))))
+        return hits.groupBy(*by).agg(F.slice(every, 1, tables * (k + 1)).alias("hits"))
+
+    found = found_by(asked.withColumn("similarity", F.lit(fitted.similarity)))
+    # Where the last neighbour found is less similar than assumed, others like it may lie in buckets not visited yet.
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    last = -F.get(F.array_sort(F.array_distinct("hits.less")), F.lit(k)) / norm / fitted.length
+    again = asked.join(found.withColumnRenamed("query", "lead"), "lead", "left").withColumn("similarity", F.greatest(F.coalesce(last, F.lit(0.0)), F.lit(0.0)))
+    more = found_by(again.where(F.col("similarity") < fitted.similarity))
+    found = merged(found.unionByName(more), "query")
+
+    # Products of one pair can differ in their last bits from table to table; the first of them is the largest.
+    each = found.select("query", F.explode("hits").alias("hit")).groupBy("query", "hit.lead").agg(F.max(-F.col("hit.less")).alias("score"))
     each = each.join(groups.select("lead", "ids"), "lead").select("query", "score", F.explode("ids").alias("vec_id"))
     order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id")))
     ranked = each.groupBy("query").agg(order.alias("hits"))
@@ -212,7 +230,7 @@ def fit_tables(
     seen = groups.select("vector").mapInPandas(highest, "query int, score double").toPandas()
     norms, length = np.linalg.norm(wanted.value, axis=1), float(np.sqrt(length))
     last = seen.groupby("query")["score"].apply(lambda s: s.nlargest(k + 1).min()).to_numpy()
-    similarity = float(np.clip(np.quantile(last / norms / length, 0.25), 0, 0.999))
+    similarity = float(np.clip(np.quantile(last / norms / length, 0.5), 0, 0.999))
     hashes = int(np.clip(round(np.log(max(n / BUCKET_ROWS, 1)) / np.log(CELLS)), 1, 6))
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((tables, hashes, size + 1))

@@ -37,6 +37,17 @@ def test_recall_on_random_vectors_of_different_lengths(spark):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
 
 
+def test_recall_of_clustered_and_of_isolated_queries(spark):
+    rng = np.random.default_rng(5)
+    centres = np.repeat(rng.standard_normal((160, 32)), 40, axis=0)
+    vectors = np.concatenate([centres + 0.1 * rng.standard_normal(centres.shape), rng.standard_normal((1600, 32))])
+    rows = [(int(i), v.astype(np.float32).tolist()) for i, v in zip(rng.permutation(len(vectors)), vectors)]
+    alone = {i for i, _ in rows[6400:]}
+    got, want = answers(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0)), exact(rows, 20)
+    for group in (want.keys() & alone, want.keys() - alone):
+        assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in group]) >= 0.9
+
+
 def test_equal_vectors_and_unusable_ones(spark):
     rng = np.random.default_rng(4)
     common = [1.0, 0.0, 0.0]
