@@ -8,6 +8,8 @@ can tell "empty" from "bad" with :func:`parse_failed`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,14 +37,26 @@ def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _number(c: str | Column) -> Column:
+    """The text without surrounding blanks if it is a decimal or scientific number, else null."""
+    return _once(F.trim(_col(c)), lambda text: F.when(text.rlike(_NUMBER), text))
+
+
+def _finite(text: Column) -> Column:
+    return _once(_try_cast(text, "double"), lambda value: F.when(F.abs(value) < F.lit(float("inf")), value))
+
+
 def parse_double(c: str | Column) -> Column:
     """Decimal or scientific text to double; null when empty, unparsable or too large.
 
     Hexadecimal numbers, type suffixes (``39d``), ``NaN`` and ``Infinity`` are not decimal text.
     """
-    text = numeric_text(c)
-    value = _try_cast(F.when(text.rlike(_NUMBER), text), "double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return _once(_number(c), _finite)
 
 
 def parse_whole(c: str | Column, type_name: str = "bigint") -> Column:
@@ -51,10 +65,13 @@ def parse_whole(c: str | Column, type_name: str = "bigint") -> Column:
     ``'39.0'`` gives 39 and ``'1.70412E+12'`` gives 1704120000000. A fraction or a value out
     of the type's range gives null.
     """
-    text = numeric_text(c)
-    exact = _try_cast(F.when(text.rlike(_NUMBER), text), "decimal(38,10)")
-    double = parse_double(c)
-    return F.when((exact == F.floor(exact)) & (double == F.floor(double)), _try_cast(exact, type_name))
+
+    def whole(text: Column) -> Column:
+        is_whole = _once(_finite(text), lambda value: value == F.floor(value))
+        exact = _once(_try_cast(text, "decimal(38,10)"), lambda value: F.when(value == F.floor(value), _try_cast(value, type_name)))
+        return F.when(is_whole, exact)
+
+    return _once(_number(c), whole)
 
 
 def parse_failed(raw: str | Column, parsed: Column) -> Column:

@@ -187,7 +187,7 @@ def build_coin_market_share(listings: DataFrame, top: int = 10) -> DataFrame:
         "market_value", F.col("curr_price") * F.col("circulating_supply")
     ).where(F.col("market_value").isNotNull())
     per_coin = e.groupBy("request_id", "fetched_at", "crypto_id").agg(
-        F.min(F.struct("cmc_rank", "symbol", "market_value")).alias("b")
+        F.min(F.struct(F.col("cmc_rank").isNull().alias("unranked"), "cmc_rank", "symbol", "market_value")).alias("b")
     ).select("request_id", "fetched_at", "crypto_id", "b.cmc_rank", "b.symbol", "b.market_value")
     totals = per_coin.groupBy("request_id").agg(F.sum("market_value").alias("total"))
     return (
@@ -270,7 +270,7 @@ COIN_MARKET_SHARE_SQL = f"""
 WITH e AS (SELECT *, curr_price * circulating_supply AS market_value FROM ({_ENTRIES_SQL})
            WHERE curr_price * circulating_supply IS NOT NULL),
 c AS (SELECT *, row_number() OVER (PARTITION BY request_id, crypto_id
-        ORDER BY cmc_rank NULLS FIRST, symbol NULLS FIRST, market_value NULLS FIRST) AS rn FROM e),
+        ORDER BY cmc_rank NULLS LAST, symbol NULLS FIRST, market_value NULLS FIRST) AS rn FROM e),
 b AS (SELECT * FROM c WHERE rn = 1),
 t AS (SELECT request_id, sum(market_value) AS total FROM b GROUP BY 1)
 SELECT fetched_at AT TIME ZONE 'UTC' AS fetched_at, crypto_id, symbol, market_value,
