@@ -467,6 +467,41 @@ def approx_popular_songs(spark: SparkSession, base_dir: str, share: float = 0.00
 QUANTILES = [0.5, 0.9, 0.99]
 
 
+def session_sizes(log: DataFrame) -> DataFrame:
+    """``sessionId``, ``size`` (events, repeated lines included) and ``level`` of the first event, the greater one on a tie."""
+    e = log.where(F.col("sessionId").isNotNull())
+    first = F.max(
+        F.struct((-F.col("ts")).alias("t"), (-F.col("itemInSession")).alias("i"), F.col("level"))
+    )
+    return e.groupBy("sessionId").agg(F.count(F.lit(1)).alias("size"), first.getField("level").alias("level"))
+
+
+def build_session_length_by_level(log: DataFrame) -> DataFrame:
+    """Exact distribution of events per session: how many sessions of a level have each size, and at most that size.
+
+    Sessions are counted per size first, so the running sum sees one row per size that occurs.
+    """
+    sizes = session_sizes(log).groupBy("level", F.col("size").alias("events")).agg(F.count(F.lit(1)).alias("sessions"))
+    up_to = Window.partitionBy("level").orderBy("events").rowsBetween(Window.unboundedPreceding, 0)
+    return sizes.withColumn("sessions_up_to", F.sum("sessions").over(up_to))
+
+
+def session_length_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distribution of events per session by level, to compare with the approximate quantiles."""
+    return build_session_length_by_level(read_feed(spark, base_dir, "activity_log"))
+
+
+SESSION_LENGTH_BY_LEVEL_SQL = """
+WITH s AS (
+  SELECT "sessionId", count(*) AS events,
+         arg_max(level, (-ts, -"itemInSession", level)) AS level
+  FROM activity_log WHERE "sessionId" IS NOT NULL GROUP BY "sessionId"
+),
+n AS (SELECT level, events, count(*) AS sessions FROM s GROUP BY level, events)
+SELECT *, CAST(sum(sessions) OVER (PARTITION BY level ORDER BY events) AS BIGINT) AS sessions_up_to FROM n
+"""
+
+
 def build_approx_session_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per level: approximate quantiles of events per session, and the exact session count.
 
@@ -474,13 +509,7 @@ def build_approx_session_length_quantiles(log: DataFrame, accuracy: int = 10_000
     on a tie (a ``max`` over negated order keys). Quantiles come from mergeable summaries
     with rank error at most 1/accuracy of the sessions.
     """
-    e = log.where(F.col("sessionId").isNotNull())
-    first = F.max(
-        F.struct((-F.col("ts")).alias("t"), (-F.col("itemInSession")).alias("i"), F.col("level"))
-    )
-    sessions = e.groupBy("sessionId").agg(
-        F.count(F.lit(1)).alias("size"), first.getField("level").alias("level")
-    )
+    sessions = session_sizes(log)
     per_level = sessions.groupBy("level").agg(
         F.percentile_approx("size", QUANTILES, accuracy).alias("v"),
         F.count(F.lit(1)).alias("sessions"),

@@ -54,6 +54,7 @@ CASES = [
     (ma.plays_by_area, ma.PLAYS_BY_AREA_SQL),
     (ma.approx_popular_songs, ma.APPROX_POPULAR_SONGS_SQL),
     (ma.listener_retention_by_cohort, ma.LISTENER_RETENTION_BY_COHORT_SQL),
+    (ma.session_length_by_level, ma.SESSION_LENGTH_BY_LEVEL_SQL),
     (mi.artist_identity_groups, mi.ARTIST_IDENTITY_GROUPS_SQL),
     (kt.activity_csv_extract, kt.ACTIVITY_CSV_EXTRACT_SQL),
     (kt.activity_csv_staging, kt.ACTIVITY_CSV_STAGING_SQL),
