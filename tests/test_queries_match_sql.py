@@ -10,11 +10,13 @@ from feedloom.plans import crypto_prices as cp
 from feedloom.plans import erasure
 from feedloom.plans import feed_delivery as fd
 from feedloom.plans import keyed_tables as kt
+from feedloom.plans import load_comparison as lc
+from feedloom.plans import market_moves as mm
 from feedloom.plans import music_analytics as ma
 from feedloom.plans import music_audience as mu
 from feedloom.plans import music_identity as mi
 from feedloom.plans import music_star as ms
-from feedloom.plans import play_repairs, post_reactions
+from feedloom.plans import play_repairs, post_reactions, royalties, user_history
 from feedloom.plans import social_posts as sp
 from feedloom.plans import star_loads as sl
 from feedloom.plans import star_runs as sr
@@ -39,6 +41,11 @@ CASES = [
     (mu.similar_songs_by_listeners, mu.SIMILAR_SONGS_BY_LISTENERS_SQL),
     (play_repairs.unmatched_play_repairs, play_repairs.UNMATCHED_PLAY_REPAIRS_SQL),
     (post_reactions.post_price_reaction, post_reactions.POST_PRICE_REACTION_SQL),
+    (royalties.artist_royalty_statement, royalties.ARTIST_ROYALTY_STATEMENT_SQL),
+    (user_history.star_schema_user_history, user_history.STAR_SCHEMA_USER_HISTORY_SQL),
+    (lc.star_load_reconciliation, lc.STAR_LOAD_RECONCILIATION_SQL),
+    (mm.top_coin_index, mm.TOP_COIN_INDEX_SQL),
+    (mm.pair_return_correlation, mm.PAIR_RETURN_CORRELATION_SQL),
     (ms.plays_in_session, ms.PLAYS_IN_SESSION_SQL),
     (ms.user_by_id, ms.USER_BY_ID_SQL),
     (ma.daily_listening_summary, ma.DAILY_LISTENING_SUMMARY_SQL),
