@@ -72,7 +72,8 @@ class NoticeFinder:
             cuts = np.linspace(0, len(notice), errors + 2).astype(int).tolist()
             for begin, end in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[begin:end], []).append((i, begin))
-            pattern = regex.compile(f"(?be)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}")
+            # A notice begins and ends where words do: "we call rights reserved" holds no "all rights reserved".
+            pattern = regex.compile(f"(?be)(?<![^ ])(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?![^ ])")
             self.patterns.append((pattern, len(notice), errors, label))
         self.seeds = ahocorasick.Automaton()
         for seed, uses in seeds.items():
@@ -94,7 +95,7 @@ class NoticeFinder:
         found = []
         for i, places in areas.items():
             pattern, length, most, label = self.patterns[i]
-            areas_left = [(begin, min(end, len(text))) for begin, end in places]
+            areas_left = [(begin, min(end + 1, len(text))) for begin, end in places]  # with the letter behind a notice
             while areas_left:
                 begin, end = areas_left.pop()
                 # The best match of an area comes first, so others may lie on either side of it.

@@ -43,5 +43,12 @@ def test_a_misspelt_notice_before_a_correct_one_is_found():
         assert [(errors, name) for _, _, errors, _, name in found] == [(1, label), (0, label)]
 
 
+def test_notices_begin_and_end_with_words():
+    finder = notice_finder()
+    for text in ("we call rights reserved seats", "overall rights reserved", "all rights reservedness"):
+        assert finder.find(text)[5] == []
+    assert finder.find("seats: All Rights Reserved.")[5] == ["all-rights-reserved"]
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], DOCUMENT_SCHEMA)).count() == 0
