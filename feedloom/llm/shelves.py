@@ -44,11 +44,18 @@ def real_id(column: str = "doc_id") -> Column:
     return F.when(F.col(column) != F.lit(NO_ID), F.col(column)).alias(column)
 
 
-def shelve(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``shelf``, which grows with ``doc_id``, and say how many shelves, and parts, there are."""
-    spark = docs.sparkSession
+def full_shelves(docs: DataFrame) -> int:
+    """How many shelves the texts fill. This follows from the texts alone, not from the session's settings."""
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(chars // SHELF_CHARS) + 1)
+    return int(chars // SHELF_CHARS) + 1
+
+
+def shelve(docs: DataFrame, full: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``shelf``, which grows with ``doc_id``, and say how many shelves there are.
+
+    There are as many as the texts fill (``full``, counted if not given), or one for each shuffle partition if that is more.
+    """
+    n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), full or full_shelves(docs))
     shares = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array(F.lit(1.0))
     cuts = docs.agg(F.percentile_approx("doc_id", shares, 10 * n + 1000).alias("cuts")).first().cuts or []
     cuts = F.lit(sorted(cuts) or [0])
