@@ -27,23 +27,34 @@ def user_number() -> Column:
     return F.when(has_user(), F.col("userId").try_cast("bigint"))
 
 
-def user_moments(log: DataFrame) -> DataFrame:
-    """One row per user and event time: ``user_id``, ``ts``, the user's details then, and ``since``, when they began to hold.
+def user_details(log: DataFrame) -> DataFrame:
+    """One row per user and event time: ``user_id``, ``ts`` and the user's details then. Of several events at one time the last counts."""
+    last = F.max(F.struct("sessionId", "itemInSession", "level", "lastName", "firstName", "gender")).alias("last")
+    events = log.select("*", user_number().alias("user_id")).where("user_id is not null and ts is not null")
+    return events.groupBy("user_id", "ts").agg(last).select("user_id", "ts", *[f"last.{c}" for c in DETAILS])
+
 
-    Of several events at one time the last counts. A user's times are worked through day by day, with one row carried
-    from day to day, so an account with very many events is spread over many tasks.
+def detail_changes(details: DataFrame) -> DataFrame:
+    """Add ``begins``: the row's own time where the user's details differ from those before, else null.
+
+    A user's times are worked through day by day, with one row carried from day to day, so an account with very many
+    events is spread over many tasks.
     """
-    last = F.max(F.struct("sessionId", "itemInSession", "level", "lastName", "firstName", "gender")).alias("last")
-    moments = log.select("*", user_number().alias("user_id")).where("user_id is not null and ts is not null")
-    moments = moments.groupBy("user_id", "ts").agg(last).select("user_id", "ts", *[f"last.{c}" for c in DETAILS])
-    day = F.floor(F.col("ts") / DAY_MS)
-    moments = previous_in_order(moments, ["user_id"], ["ts"], DETAILS, day)
+    moments = previous_in_order(details, ["user_id"], ["ts"], DETAILS, day_of_time())
     same = F.lit(True)
     for c in DETAILS:
         same &= F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     begins = F.when(~(F.coalesce("prev_exists", F.lit(False)) & same), F.col("ts")).alias("begins")
-    moments = moments.select("user_id", "ts", *DETAILS, begins)
-    return last_value_in_order(moments, ["user_id"], ["ts"], "begins", day, "since").drop("begins")
+    return moments.select("user_id", "ts", *DETAILS, begins)
+
+
+def day_of_time() -> Column:
+    return F.floor(F.col("ts") / DAY_MS)
+
+
+def period_starts(changes: DataFrame) -> DataFrame:
+    """Each row's ``since`` in place of ``begins``: when the user's details of that time began to hold."""
+    return last_value_in_order(changes, ["user_id"], ["ts"], "begins", day_of_time(), "since").drop("begins")
 
 
 def period_key() -> Column:
@@ -84,10 +95,12 @@ def load_user_history(log: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write the tables ``users`` and ``songplays`` below ``out_dir`` and return them.
 
     Both are made anew from the whole log, so repeating a load adds nothing, and lines that arrive late move the borders
-    of periods in both alike.
+    of periods in both alike. Steps that read their input several times get it as a staging table.
     """
     out = out_dir.rstrip("/")
-    moments = stage(user_moments(log), f"{out}/staging_moments")
+    details = stage(user_details(log), f"{out}/staging_details")
+    changes = stage(detail_changes(details), f"{out}/staging_changes")
+    moments = stage(period_starts(changes), f"{out}/staging_moments")
     return {
         "users": stage(build_user_periods(moments), f"{out}/users"),
         "songplays": stage(build_plays_by_period(log, moments), f"{out}/songplays"),
