@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from corpus import DOCUMENT_SCHEMA, documents, make_texts
 
-from feedloom.llm.personal_data import KINDS, TERM, find_personal_data, sanitise
+from feedloom.llm.personal_data import KINDS, TERM, find_personal_data, personal_data, sanitise
 
 # Addresses and numbers made up for the test.
 PIECES = [
@@ -39,6 +40,18 @@ def test_values_equal_plain_matching(spark):
     assert {s[0] for spans in got.values() for s in spans} == set(range(len(KINDS)))
 
 
+def test_query_counts_values_of_each_kind(spark, scratch_dir):
+    # Addresses and numbers made up for the test.
+    texts = ["1.2.3.4, a@example.org, 5.6.7.8 and b@example.org", "4111 1111 1111 1111 or +1 (555) 010-9999, +1 (555) 010-9998", "none", None]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data(spark, scratch_dir).collect()}
+    for i, text in enumerate(texts):
+        base = list(base_spans(text or ""))
+        assert [rows[i][f"n_{k}"] for k in KINDS] == [sum(s[0] == kind for s in base) for kind in range(len(KINDS))]
+        listed = ",".join(f"{list(KINDS)[kind]}:{start}:{end}" for kind, start, end in base)
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_words_that_occur_with_one_value_only_are_taken_out(spark):
     rng = random.Random(8)
     common = ["the", "and", "with", "from", "house"]
