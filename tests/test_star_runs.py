@@ -90,3 +90,10 @@ def test_lake_tables_come_back_as_written(spark, scratch_dir):
     assert all(r.folder == f"year={'null' if r.year is None else r.year}/id={r.id or 'null'}" for r in back)
     write_lake_table(table.limit(0), f"{scratch_dir}/t", ["year", "id"])
     assert read_lake_table(spark, f"{scratch_dir}/t", table.schema, ["year", "id"]).count() == 0
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, scratch_dir):
+    table = spark.range(200).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("n"))
+    write_lake_table(table, f"{scratch_dir}/t", ["id"], small_folders=True)
+    stored = spark.read.parquet(f"{scratch_dir}/t").select(F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).alias("task"))
+    assert stored.count() == 200 and stored.distinct().count() > 4
