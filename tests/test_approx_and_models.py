@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from feedloom.operators.events import distinct_events
@@ -103,3 +105,18 @@ def test_segments_and_propensity_shapes(spark, sf_small):
     assert seg.agg(F.countDistinct("segment")).first()[0] <= 4
     prop = ml.paid_upgrade_propensity(spark, sf_small).collect()
     assert prop and all(0.0 <= r.upgrade_probability <= 1.0 for r in prop)
+
+
+def test_best_unplayed_songs_equal_plain_scoring_in_any_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(30, 4)).astype("float32"), rng.normal(size=(90, 4)).astype("float32")
+    played = [rng.choice(90, size=n, replace=False).tolist() for n in rng.integers(1, 89, 30)]
+    rows = spark.createDataFrame([(i, u.tolist(), p) for i, (u, p) in enumerate(zip(users, played))], "user int, features array<float>, played array<int>")
+    songs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item int, features array<float>")
+    monkeypatch.setattr(ml, "USER_BLOCK", 8)
+    monkeypatch.setattr(ml, "ITEM_BLOCK", 25)
+    found = ml.best_unplayed(rows, songs, 5).collect()
+    assert len(found) <= 30 * 4 * 5
+    for i, user in enumerate(users):
+        best = sorted(set(range(90)) - set(played[i]), key=lambda j: -float(items[j] @ user))[:5]
+        assert [r.item for r in sorted((r for r in found if r.user == i), key=lambda r: -r.score)][:5] == best
