@@ -10,6 +10,7 @@ from feedloom.plans import keyed_tables as kt
 from feedloom.plans import music_analytics as ma
 from feedloom.plans import music_star as ms
 from feedloom.plans import social_posts as sp
+from feedloom.sources import feeds
 
 QUERIES = [
     ms.dim_users_current, ms.star_schema_hourly_load, ms.dim_time, ms.song_artist_catalog,
@@ -48,3 +49,8 @@ def test_hot_user_windows_are_split_by_day(spark, sf_small):
     plan = _plan(ma.level_transitions(spark, sf_small))
     windows = [line for line in plan.splitlines() if "windowspecdefinition(user_id" in line]
     assert windows and all("_fl_bucket" in line for line in windows)
+
+
+def test_one_task_reads_a_bounded_part_of_a_feed(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(feeds, "SCAN_BYTES", 100_000)
+    assert feeds.read_feed(spark, sf_mid, "activity_log").rdd.getNumPartitions() > 2
