@@ -115,3 +115,21 @@ def test_erasure_rewrites_only_files_with_erased_users(spark, sf_small, scratch_
     assert read_table_files(spark, f"{scratch_dir}/songplays", fact.schema).count() == fact.count()
     again = erasure.erase_users(spark, scratch_dir, users.schema, fact.schema, [str(gone)])
     assert not any(again.values()) and set(current_files(spark, f"{scratch_dir}/activity_log")) == after
+
+
+def test_song_pairs_are_the_same_however_many_blocks_count_them(spark, monkeypatch):
+    rng = random.Random(8)
+    heard = {(str(rng.randrange(40)), rng.choice([None, *"abcdefghijklmnopqrst"]), rng.choice([None, "x"])) for _ in range(900)}
+    listeners = {}
+    for user, song, artist in heard:
+        listeners.setdefault((song or "", artist or ""), set()).add(user)
+    want = {}
+    for a, b in itertools.combinations(sorted(listeners), 2):
+        if len(listeners[a] & listeners[b]) >= 5:
+            want[a, b] = len(listeners[a] & listeners[b]), len(listeners[a] & listeners[b]) / len(listeners[a] | listeners[b])
+    log = activity(spark, [{"userId": u, "song": s, "artist": a} for u, s, a in sorted(heard, key=str)])
+    for at_once in (500, 10**6):
+        monkeypatch.setattr(music_audience, "PAIRS_AT_ONCE", at_once)
+        rows = music_audience.build_similar_songs_by_listeners(log).collect()
+        assert len(rows) == len(want)
+        assert {((r.song_a or "", r.artist_a or ""), (r.song_b or "", r.artist_b or "")): (r.common, r.jaccard) for r in rows} == want
