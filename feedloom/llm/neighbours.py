@@ -5,6 +5,9 @@ combination of cells. A neighbour of known similarity falls near the query's own
 each query the chance of every bucket to hold such a neighbour can be computed. Buckets are visited in
 the order of these chances until they add up to the wanted recall. Candidates of all tables are scored
 exactly and merged.
+
+Vectors are dealt to blocks at random, so that each block holds a share of every bucket. A query goes to a block
+once, however many buckets it visits there.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from feedloom.session import ensure_checkpoint_dir
 
 #: Queries whose neighbours are found by comparing all vectors, to learn how similar neighbours are.
 PROBED_QUERIES = 64
-#: Vectors that a bucket should hold on average; at most so many vectors and queries meet in one task at once.
-BUCKET_ROWS, BLOCK_ROWS, BLOCK_QUERIES = 400, 20_000, 4_000
+#: Vectors that a bucket should hold on average; about so many vectors and queries meet in one task at once.
+BUCKET_ROWS, BLOCK_ROWS, BLOCK_QUERIES = 4_000, 20_000, 10_000
 #: Cells along one direction; all but the outer two are as wide as the projections' standard deviation.
 CELLS = 5
 
@@ -53,8 +56,8 @@ class Tables(NamedTuple):
         cells = np.clip(np.floor(self.projections(vectors, True) - self.edges) + 1, 0, CELLS - 1).astype(np.int64)
         return cells @ CELLS ** np.arange(cells.shape[2])
 
-    def visits(self, vectors: np.ndarray, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, table and bucket of every visit. ``similarity``: that each query's neighbours have at least."""
+    def visits(self, vectors: np.ndarray, similarity: np.ndarray) -> np.ndarray:
+        """Whether a query visits a bucket: (query, table, bucket). ``similarity``: that its neighbours have at least."""
         means = self.projections(vectors, False) * similarity[:, None, None]
         spread = np.sqrt(np.maximum(1 - similarity**2, 1e-6))[:, None, None, None]
         below = normal_share((self.edges[..., None] + np.arange(CELLS - 1) - means[..., None]) / spread)
@@ -68,8 +71,9 @@ class Tables(NamedTuple):
         # A neighbour may be missed only if every table misses it.
         wanted = 1 - (1 - self.recall) ** (1 / total.shape[1])
         before = np.concatenate([np.zeros_like(reached[..., :1]), reached[..., :-1]], axis=-1)
-        query, table, place = np.nonzero(before < wanted)
-        return query, table, order[query, table, place]
+        visited = np.zeros(total.shape, dtype=bool)
+        np.put_along_axis(visited, order, before < wanted, axis=-1)
+        return visited
 
 
 def normal_share(x: np.ndarray) -> np.ndarray:
@@ -92,8 +96,12 @@ def usable(vector: str) -> Column:
 
 def best(scores: np.ndarray, leads: np.ndarray, k: int) -> list[np.ndarray]:
     """For each row of scores the places of its k highest, ties to the smaller lead."""
-    if scores.shape[1] > k:
-        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+    width = max(scores.shape[1] // (8 * k), 1)
+    runs = scores.shape[1] // width
+    if runs > k:
+        # The k-th highest of the highest in each run of columns is no more than the k-th highest of all.
+        tops = scores[:, : runs * width].reshape(len(scores), runs, width).max(axis=2)
+        least = np.partition(tops, runs - k, axis=1)[:, runs - k]
     else:
         least = np.full(len(scores), -np.inf)
     out = []
@@ -137,67 +145,57 @@ def nearest_neighbours(
         return spark.createDataFrame([], schema)
     shared = spark.sparkContext.broadcast(fitted)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            buckets = shared.value.buckets(matrix(batch["vector"]))
-            for table in range(buckets.shape[1]):
-                yield batch.assign(bucket=buckets[:, table] * tables + table)
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for begin in range(0, len(batch), 200):
-                part = batch.iloc[begin : begin + 200]
-                query, table, bucket = shared.value.visits(matrix(part["vector"]), part["similarity"].to_numpy())
-                yield part[["lead", "vector"]].iloc[query].assign(bucket=bucket * tables + table)
-
-    def search(rows: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
+    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(rows) and len(visits):
+        if len(rows) and len(asked):
             leads, first, stored = rows["lead"].to_numpy(), rows["first"].to_numpy(), matrix(rows["vector"])
-            for begin in range(0, len(visits), 256):
-                part = visits.iloc[begin : begin + 256]
-                scores = matrix(part["vector"]) @ stored.T
+            buckets = shared.value.buckets(stored)
+            held = [(table, b, np.flatnonzero(buckets[:, table] == b)) for table in range(tables) for b in np.unique(buckets[:, table])]
+            for begin in range(0, len(asked), 128):
+                part = asked.iloc[begin : begin + 128]
+                wanted = matrix(part["vector"])
+                visited = shared.value.visits(wanted, part["similarity"].to_numpy())
+                scores = np.full((len(part), len(rows)), -np.inf)
+                for table, bucket, at in held:
+                    who = np.flatnonzero(visited[:, table, bucket])
+                    scores[np.ix_(who, at)] = wanted[who] @ stored[at].T
                 for query, row, at in zip(part["lead"], scores, best(scores, first, k + 1)):
+                    at = at[row[at] > -np.inf]
                     out.append((query, -row[at], first[at], leads[at]))
         return pd.DataFrame(out, columns=["query", "less", "first", "lead"])
 
-    form = "lead long, first long, vector array<double>, bucket long"
-    placed = groups.select("lead", F.col("ids")[0].alias("first"), "vector").mapInPandas(place, form).checkpoint()
-    rows_in = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
+    stored = groups.select("lead", F.col("ids")[0].alias("first"), "vector")
+    row_blocks = stored.count() // BLOCK_ROWS + 1
+    block = ["row_block", "query_block"]
+
+    def dealt(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Deal one side to its blocks, and send it to every block of the other side."""
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        # Both sides stem from one table. Named anew, their columns stay apart.
+        return side.select(*[F.col(c).alias(c) for c in side.columns], F.pmod(F.xxhash64("lead"), F.lit(blocks)).cast("int").alias(own), every)
 
     def found_by(asked: DataFrame) -> DataFrame:
         """``query`` and its best ``hits`` in the buckets that its ``similarity`` makes it visit."""
-        visits = asked.select("lead", "vector", "similarity").mapInPandas(visit, "lead long, vector array<double>, bucket long")
-        # A crowded bucket is cut into blocks, and so are its visitors; every block of one meets every block of the other.
-        crowd = visits.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
-        crowd = rows_in.join(crowd, "bucket").checkpoint()
-
-        def blocked(side: DataFrame, own: str, other: str) -> DataFrame:
-            number = F.pmod(F.xxhash64("lead"), F.col(own)).cast("int").alias(own[:-1])
-            every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])
-            return side.join(crowd, "bucket").select(*side.columns, number, every)
-
-        block = ["bucket", "row_block", "query_block"]
-        hits = blocked(placed, "row_blocks", "query_blocks").groupBy(*block).cogroup(
-            blocked(visits, "query_blocks", "row_blocks").groupBy(*block)
+        query_blocks = asked.count() // BLOCK_QUERIES + 1
+        hits = dealt(stored, "row_block", row_blocks, "query_block", query_blocks).groupBy(*block).cogroup(
+            dealt(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*block)
         ).applyInPandas(search, "query long, less array<double>, first array<long>, lead array<long>")
-        hits = hits.select("query", F.arrays_zip("less", "first", "lead").alias("hits"), F.pmod(F.hash(F.col("lead")[0]), F.lit(16)).alias("part"))
-        return merged(merged(hits, "query", "part"), "query").checkpoint()
+        return merged(hits.select("query", F.arrays_zip("less", "first", "lead").alias("hits"))).checkpoint()
 
-    def merged(hits: DataFrame, *by: str) -> DataFrame:
-        """The best hits of each query. Every table may name the same vector once, so so many times as many are kept."""
+    def merged(hits: DataFrame) -> DataFrame:
+        """The best hits of each query. A second search may name a vector again, so twice as many are kept."""
         every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits"))))
-        return hits.groupBy(*by).agg(F.slice(every, 1, tables * (k + 1)).alias("hits"))
+        return hits.groupBy("query").agg(F.slice(every, 1, 2 * (k + 1)).alias("hits"))
 
     found = found_by(asked.withColumn("similarity", F.lit(fitted.similarity)))
     # Where the last neighbour found is less similar than assumed, others like it may lie in buckets not visited yet.
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     last = -F.get(F.array_sort(F.array_distinct("hits.less")), F.lit(k)) / norm / fitted.length
     again = asked.join(found.withColumnRenamed("query", "lead"), "lead", "left").withColumn("similarity", F.greatest(F.coalesce(last, F.lit(0.0)), F.lit(0.0)))
-    more = found_by(again.where(F.col("similarity") < fitted.similarity))
-    found = merged(found.unionByName(more), "query")
+    more = found_by(again.where(F.col("similarity") < fitted.similarity).select("lead", "vector", "similarity").checkpoint())
+    found = merged(found.unionByName(more))
 
-    # Products of one pair can differ in their last bits from table to table; the first of them is the largest.
+    # Products of one pair can differ in their last bits from search to search; the largest of them counts.
     each = found.select("query", F.explode("hits").alias("hit")).groupBy("query", "hit.lead").agg(F.max(-F.col("hit.less")).alias("score"))
     each = each.join(groups.select("lead", "ids"), "lead").select("query", "score", F.explode("ids").alias("vec_id"))
     order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id")))

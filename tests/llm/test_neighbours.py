@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from feedloom.llm import neighbours
 from feedloom.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, vector array<float>"
@@ -63,3 +64,20 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     assert answers(nearest_neighbours(few, F.col("vec_id") % 20 == 0)) == {0: [1]}
     assert nearest_neighbours(few.where("vec_id = 1"), F.col("vec_id") % 20 == 0).count() == 0
     assert nearest_neighbours(few.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_a_query_goes_to_a_block_once_however_many_buckets_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    asked = spark.sparkContext.accumulator(0)
+    best = neighbours.best
+
+    def counted(scores, leads, k):
+        asked.add(len(scores))
+        return best(scores, leads, k)
+
+    monkeypatch.setattr(neighbours, "best", counted)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).standard_normal((1000, 8)).astype(np.float32))]
+    assert answers(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, recall=1.0)) == exact(rows, 20)
+    # 50 queries meet 4 blocks of vectors, and some of them once more for neighbours less similar than assumed.
+    assert asked.value <= 2 * 50 * 4
