@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from feedloom.plans import crypto_listings as cl
@@ -54,3 +56,23 @@ def test_hot_user_windows_are_split_by_day(spark, sf_small):
 def test_one_task_reads_a_bounded_part_of_a_feed(spark, sf_mid, monkeypatch):
     monkeypatch.setattr(feeds, "SCAN_BYTES", 100_000)
     assert feeds.read_feed(spark, sf_mid, "activity_log").rdd.getNumPartitions() > 2
+
+
+#: Reports and loads that regroup whole lines of the activity log.
+REGROUPING = [
+    ms.star_schema_staged_load,
+]
+
+
+@pytest.mark.parametrize("query", REGROUPING, ids=lambda q: q.__name__)
+def test_shuffles_have_more_partitions_for_larger_feeds(spark, sf_small, monkeypatch, query):
+    monkeypatch.setattr(feeds, "SCAN_BYTES", 2000)
+    log = feeds.read_feed(spark, sf_small, "activity_log")
+    tasks = log.rdd.getNumPartitions()
+    try:
+        # A load that numbers its rows has run its first shuffles already; the next one shows how they were set.
+        plan = _plan(query(spark, sf_small).distinct())
+        asked = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+    finally:
+        spark.conf.unset(feeds.INITIAL_PARTITIONS)
+    assert tasks > 8 and asked and min(asked) >= tasks
