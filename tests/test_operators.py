@@ -156,3 +156,20 @@ def test_insert_ignore_and_upsert_columns(spark):
     assert ups == {1: ("Ann", "paid"), 2: ("Bob", "paid"), 3: ("Cy", "free")}
     last = {r.user_id: r.name for r in latest_per_key(new.unionByName(stored), ["user_id"], [F.col("ts")]).collect()}
     assert last == {1: "Annie", 2: "Bo", 3: "Cy"}
+
+
+def test_orphans_of_several_references_take_one_pass_over_the_fact(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [(1, "a"), (1, None), (2, "b"), (None, "b"), (3, "c")]
+    fact = spark.createDataFrame(rows, "n int, t string").mapInPandas(noted, "n int, t string")
+    numbers, texts = spark.createDataFrame([(1,), (1,), (None,)], "id int"), spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    references = [Reference("n", "numbers", numbers, "id"), Reference("t", "texts", texts, "id"), Reference("t", "none", texts.limit(0), "id")]
+    found = {(r.fact_column, r.parent_table): (r.orphan_count, r.passed) for r in orphan_counts(fact, references).collect()}
+    assert found == {("n", "numbers"): (2, False), ("t", "texts"): (0, True), ("t", "none"): (4, False)}
+    assert reads.value == len(rows)
