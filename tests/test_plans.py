@@ -8,6 +8,7 @@ import pytest
 
 from feedloom.plans import crypto_listings as cl
 from feedloom.plans import crypto_prices as cp
+from feedloom.plans import feed_delivery as fd
 from feedloom.plans import keyed_tables as kt
 from feedloom.plans import music_analytics as ma
 from feedloom.plans import music_star as ms
@@ -61,6 +62,7 @@ def test_one_task_reads_a_bounded_part_of_a_feed(spark, sf_mid, monkeypatch):
 #: Reports and loads that regroup whole lines of the activity log.
 REGROUPING = [
     ms.star_schema_staged_load,
+    fd.activity_feed_delivery,
 ]
 
 
