@@ -63,6 +63,7 @@ def test_one_task_reads_a_bounded_part_of_a_feed(spark, sf_mid, monkeypatch):
 REGROUPING = [
     ms.star_schema_staged_load,
     fd.activity_feed_delivery,
+    ma.level_transitions,
 ]
 
 
