@@ -10,6 +10,7 @@ from feedloom.plans import crypto_listings as cl
 from feedloom.plans import crypto_prices as cp
 from feedloom.plans import feed_delivery as fd
 from feedloom.plans import keyed_tables as kt
+from feedloom.plans import models as ml
 from feedloom.plans import music_analytics as ma
 from feedloom.plans import music_star as ms
 from feedloom.plans import social_posts as sp
@@ -64,6 +65,7 @@ REGROUPING = [
     ms.star_schema_staged_load,
     fd.activity_feed_delivery,
     ma.level_transitions,
+    ml.listener_segments,
 ]
 
 
