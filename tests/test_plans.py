@@ -66,6 +66,7 @@ REGROUPING = [
     fd.activity_feed_delivery,
     ma.level_transitions,
     ml.listener_segments,
+    ma.page_transition_counts,
 ]
 
 
