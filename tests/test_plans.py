@@ -67,6 +67,7 @@ REGROUPING = [
     ma.level_transitions,
     ml.listener_segments,
     ma.page_transition_counts,
+    ml.paid_upgrade_propensity,
 ]
 
 
