@@ -53,7 +53,9 @@ def erase_users(
         erased = closed_accounts(read_table_files(spark, f"{out_dir}/activity_log", ACTIVITY_LOG))
     else:
         erased = spark.createDataFrame([(u,) for u in user_ids if u], "userId string").distinct()
-    erased = erased.checkpoint()
+    # Counted once, the list's true size is known. Spark then sends a short one to the tables and doesn't shuffle these.
+    erased = erased.checkpoint().persist()
+    erased.count()
     numbers = erased.select(user_id_int().alias("user_id"))
 
     def files_of(key: str, who: DataFrame):
@@ -70,6 +72,7 @@ def erase_users(
     replaced["activity_log"] = rewrite_files(
         spark, f"{out_dir}/activity_log", ACTIVITY_LOG, files_of("userId", erased), lambda table: blank_rows(table, "userId", erased, LOG_BLANKS)
     )
+    erased.unpersist()
     return replaced
 
 

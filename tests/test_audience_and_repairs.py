@@ -117,6 +117,24 @@ def test_erasure_rewrites_only_files_with_erased_users(spark, sf_small, scratch_
     assert not any(again.values()) and set(current_files(spark, f"{scratch_dir}/activity_log")) == after
 
 
+def test_a_short_list_of_erased_users_leaves_the_tables_unshuffled(spark, sf_small, scratch_dir, monkeypatch):
+    plans, blank_rows = [], erasure.blank_rows
+
+    def recorded(*args):
+        rows = blank_rows(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(erasure, "blank_rows", recorded)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
+    try:
+        erasure.closed_account_erasure(spark, sf_small, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_song_pairs_are_the_same_however_many_blocks_count_them(spark, monkeypatch):
     rng = random.Random(8)
     heard = {(str(rng.randrange(40)), rng.choice([None, *"abcdefghijklmnopqrst"]), rng.choice([None, "x"])) for _ in range(900)}
