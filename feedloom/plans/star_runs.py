@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.time import epoch_seconds
-from feedloom.operators.events import distinct_events, is_play
+from feedloom.operators.events import is_play
 from feedloom.operators.loads import landed_between, load_dimension, other_runs, replace_run, stage
 from feedloom.operators.merge import unseen_rows
 from feedloom.operators.quality import QualityCheckError
@@ -45,15 +45,18 @@ def run_window(
     staged = stage(landed_between(log, after=start, before=end), f"{out}/staging_events")
     staged_songs = stage(songs, f"{out}/staging_songs")
 
-    digest = F.sha2(F.to_json(F.struct(*ACTIVITY_COLUMNS)), 256).alias("event_key")
-    plays = distinct_events(staged).where(is_play()).select("*", digest)
+    # The digest stands for all columns of an event, so only those of the fact are regrouped, once for both steps.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*ACTIVITY_COLUMNS)), 256)).alias("event_key")
+    plays = staged.where(is_play()).select(digest, *ms.HOURLY_PLAY_COLUMNS).repartition("event_key").distinct()
     known = other_runs(spark, f"{out}/play_keys", "event_key string, ts long", run)
     first, last = staged.where(is_play()).agg(F.min("ts"), F.max("ts")).first()
     known = known.where(F.col("ts").between(first, last)) if first is not None else known
-    plays = stage(unseen_rows(plays, known, ["event_key"]), f"{out}/staging_plays")
-    replace_run(plays.select("event_key", "ts").sort("ts"), f"{out}/play_keys", run)
+    known = known.select(F.unhex("event_key").alias("event_key"))
+    plays = stage(plays.join(known, "event_key", "left_anti"), f"{out}/staging_plays")
+    keys = plays.select(F.lower(F.hex("event_key")).alias("event_key"), "ts").sortWithinPartitions("ts")
+    replace_run(keys, f"{out}/play_keys", run)
 
-    tables = {"songplays": replace_run(ms.build_fact_hourly(plays.drop("event_key"), staged_songs), f"{out}/songplays", run)}
+    tables = {"songplays": replace_run(ms.hourly_fact(plays, staged_songs), f"{out}/songplays", run)}
     added = {
         "users": ms.build_dim_users_levels(staged),
         "time": ms.build_dim_time(plays.select(epoch_seconds("ts").alias("start_time"))),

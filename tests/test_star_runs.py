@@ -45,6 +45,27 @@ def test_repeated_and_unordered_runs_end_in_the_same_tables(spark, sf_small, scr
     assert by_day.count() > by_month.count() == 6 and last(by_day) == last(by_month)
 
 
+def test_a_run_regroups_its_plays_once(spark, sf_small, scratch_dir, monkeypatch):
+    log, songs = read_feed(spark, sf_small, "activity_log"), read_feed(spark, sf_small, "song_records")
+    cuts = [dt.datetime(2024, month, 1, tzinfo=UTC) for month in (1, 2, 3)]
+    plans, stage = {}, sr.stage
+
+    def recorded(rows, path):
+        plans[path.rsplit("/", 1)[-1]] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(rows, path)
+
+    monkeypatch.setattr(sr, "stage", recorded)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for window in itertools.pairwise(cuts):
+            sr.run_window(spark, log, songs, scratch_dir, *window)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # One shuffle of the run's plays, and one of the keys that other runs stored.
+    assert plans["staging_plays"].count("Exchange hashpartitioning") == 2
+
+
 def test_a_failed_run_can_be_retried(spark, sf_small, scratch_dir):
     log, songs = read_feed(spark, sf_small, "activity_log"), read_feed(spark, sf_small, "song_records")
     log = log.where("landed_at < '2024-02-01'")
