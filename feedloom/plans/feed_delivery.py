@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.time import epoch_millis
+from feedloom.operators.events import distinct_events
 from feedloom.sources.feeds import read_feed
 
 
@@ -25,7 +26,7 @@ def build_activity_feed_delivery(log: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"), F.count("day").alias("landing_days"), F.min("first").alias("first_landed_at"), F.max("last").alias("last_landed_at")
     )
     late = F.coalesce(F.to_date(epoch_millis("ts")) < F.col("file_date"), F.lit(False))
-    distinct = log.drop("landed_at").distinct().groupBy("file_date").agg(
+    distinct = distinct_events(log, ("landed_at",)).groupBy("file_date").agg(
         F.count("*").alias("distinct_lines"), F.count_if(late).alias("late_events"), F.count_if(F.col("sessionId").isNull()).alias("no_session")
     )
     span = files.agg(F.min("file_date").alias("a"), F.max("file_date").alias("b")).where("a is not null")

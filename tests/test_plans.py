@@ -83,3 +83,20 @@ def test_shuffles_have_more_partitions_for_larger_feeds(spark, sf_small, monkeyp
     finally:
         spark.conf.unset(feeds.INITIAL_PARTITIONS)
     assert tasks > 8 and asked and min(asked) >= tasks
+
+
+#: Reports, or their inputs, that collapse repeated lines of the activity log.
+COLLAPSING = {
+    "activity_feed_delivery": fd.build_activity_feed_delivery,
+}
+
+
+@pytest.mark.parametrize("build", COLLAPSING.values(), ids=COLLAPSING)
+def test_lines_are_regrouped_before_they_are_collapsed(spark, sf_small, build):
+    plan = _plan(build(feeds.read_feed(spark, sf_small, "activity_log"))).splitlines()
+    collapsing = [i for i, line in enumerate(plan) if re.search(r"HashAggregate\(keys=\[[^\]]*userAgent", line)]
+    assert collapsing
+    for i in collapsing:
+        # The plan lists a step's input below it; a task that reads the log must not hold its lines.
+        below = next(line for line in plan[i + 1 :] if "Exchange " in line or "FileScan" in line)
+        assert "Exchange" in below, plan
