@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from feedloom.operators.events import distinct_events
 from feedloom.plans import crypto_listings as cl
 from feedloom.plans import crypto_prices as cp
 from feedloom.plans import feed_delivery as fd
@@ -88,6 +89,7 @@ def test_shuffles_have_more_partitions_for_larger_feeds(spark, sf_small, monkeyp
 #: Reports, or their inputs, that collapse repeated lines of the activity log.
 COLLAPSING = {
     "activity_feed_delivery": fd.build_activity_feed_delivery,
+    "level_transitions": lambda log: ma.build_level_transitions(distinct_events(log)),
 }
 
 
