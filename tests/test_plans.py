@@ -90,6 +90,7 @@ def test_shuffles_have_more_partitions_for_larger_feeds(spark, sf_small, monkeyp
 COLLAPSING = {
     "activity_feed_delivery": fd.build_activity_feed_delivery,
     "level_transitions": lambda log: ma.build_level_transitions(distinct_events(log)),
+    "listener_segments": ml.listener_features,
 }
 
 
