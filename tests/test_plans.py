@@ -91,6 +91,7 @@ COLLAPSING = {
     "activity_feed_delivery": fd.build_activity_feed_delivery,
     "level_transitions": lambda log: ma.build_level_transitions(distinct_events(log)),
     "listener_segments": ml.listener_features,
+    "page_transition_counts": lambda log: ma.build_page_transition_counts(distinct_events(log)),
 }
 
 
