@@ -92,6 +92,7 @@ COLLAPSING = {
     "level_transitions": lambda log: ma.build_level_transitions(distinct_events(log)),
     "listener_segments": ml.listener_features,
     "page_transition_counts": lambda log: ma.build_page_transition_counts(distinct_events(log)),
+    "paid_upgrade_propensity": ml.weekly_activity,
 }
 
 
